@@ -6,7 +6,8 @@ single shuffle, so a hot key costs no more than any other key.
 
 from pyspark.sql import DataFrame, functions as F
 
-FARE = F.col("totalFare").cast("double")
+from aerofare.operators.common import fare
+
 
 # Rank accuracy of the approximate median: relative rank error 1/accuracy.
 MEDIAN_ACCURACY = 10000
@@ -21,7 +22,7 @@ def fare_by_airline(silver: DataFrame) -> DataFrame:
     return silver.groupBy(
         F.col("segmentsAirlineCode").alias("airline_code"),
         F.col("segmentsAirlineName").alias("airline_name"),
-    ).agg(F.avg(FARE).alias("avg_price"), F.count(F.lit(1)).alias("flight_count"))
+    ).agg(F.avg(fare()).alias("avg_price"), F.count(F.lit(1)).alias("flight_count"))
 
 
 def route_counts(df: DataFrame) -> DataFrame:
@@ -56,10 +57,10 @@ def fare_by_month(silver: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFra
     return (
         silver.groupBy(F.month("flight_date").alias("month"))
         .agg(
-            F.min(FARE).alias("min_price"),
-            F.max(FARE).alias("max_price"),
-            F.avg(FARE).alias("avg_price"),
-            F.percentile_approx(FARE, 0.5, accuracy).alias("median_price"),
+            F.min(fare()).alias("min_price"),
+            F.max(fare()).alias("max_price"),
+            F.avg(fare()).alias("avg_price"),
+            F.percentile_approx(fare(), 0.5, accuracy).alias("median_price"),
             F.count(F.lit(1)).alias("flight_count"),
         )
         .orderBy(F.asc_nulls_first("month"))
