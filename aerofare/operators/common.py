@@ -52,3 +52,16 @@ def with_total(df: DataFrame, value: str, total_name: str) -> DataFrame:
     """
     total = df.agg(F.sum(value).alias(total_name)).withColumn("_k", F.lit(1))
     return df.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").drop("_k")
+
+
+def table_job(op, table: str = "itineraries"):
+    """Wrap ``op(DataFrame)`` as a job of (spark, folder) reading ``table``."""
+    from aerofare.sources.tables import read_table
+
+    def run(spark, folder):
+        return op(read_table(spark, folder, table))
+
+    run.__name__ = op.__name__
+    run.__qualname__ = op.__name__
+    run.__doc__ = op.__doc__
+    return run

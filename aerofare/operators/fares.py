@@ -6,10 +6,11 @@ moves. Small reference lists (airports, airlines) are broadcast; results
 derived from the data are joined after aggregation, when they are small.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from aerofare.functions.segments import first_piece
 from aerofare.operators.common import (
+    table_job,
     fare,
     one,
     count_where,
@@ -18,7 +19,6 @@ from aerofare.operators.common import (
     search_date,
 )
 from aerofare.operators.sql import date_sql, first_piece_sql
-from aerofare.sources.tables import read_table
 
 
 def fare_by_route(itineraries: DataFrame) -> DataFrame:
@@ -483,29 +483,20 @@ WHERE p.f > 3 * m.med OR p.f < m.med / 3
 """
 
 
-def _job(op):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return op(read_table(spark, folder, "itineraries"))
-
-    run.__name__ = op.__name__
-    run.__doc__ = op.__doc__
-    return run
-
-
-fare_by_route_job = _job(fare_by_route)
-fare_by_airline_month_job = _job(fare_by_airline_month)
-fare_by_lead_time_job = _job(fare_by_lead_time)
-seats_remaining_by_lead_time_job = _job(seats_remaining_by_lead_time)
-basic_economy_discount_by_airline_job = _job(basic_economy_discount_by_airline)
-nonstop_premium_by_route_job = _job(nonstop_premium_by_route)
-fare_per_mile_by_airline_job = _job(fare_per_mile_by_airline)
-cheapest_fare_per_route_day_job = _job(cheapest_fare_per_route_day)
-fare_by_cabin_class_job = _job(fare_by_cabin_class)
-search_volume_by_day_job = _job(search_volume_by_day)
-distinct_legs_per_route_job = _job(distinct_legs_per_route)
-multi_carrier_share_by_route_job = _job(multi_carrier_share_by_route)
-normalized_route_counts_job = _job(normalized_route_counts)
-route_rank_by_airline_job = _job(route_rank_by_airline)
-top_routes_per_month_job = _job(top_routes_per_month)
-most_searched_legs_job = _job(most_searched_legs)
-fare_outliers_by_route_job = _job(fare_outliers_by_route)
+fare_by_route_job = table_job(fare_by_route)
+fare_by_airline_month_job = table_job(fare_by_airline_month)
+fare_by_lead_time_job = table_job(fare_by_lead_time)
+seats_remaining_by_lead_time_job = table_job(seats_remaining_by_lead_time)
+basic_economy_discount_by_airline_job = table_job(basic_economy_discount_by_airline)
+nonstop_premium_by_route_job = table_job(nonstop_premium_by_route)
+fare_per_mile_by_airline_job = table_job(fare_per_mile_by_airline)
+cheapest_fare_per_route_day_job = table_job(cheapest_fare_per_route_day)
+fare_by_cabin_class_job = table_job(fare_by_cabin_class)
+search_volume_by_day_job = table_job(search_volume_by_day)
+distinct_legs_per_route_job = table_job(distinct_legs_per_route)
+multi_carrier_share_by_route_job = table_job(multi_carrier_share_by_route)
+normalized_route_counts_job = table_job(normalized_route_counts)
+route_rank_by_airline_job = table_job(route_rank_by_airline)
+top_routes_per_month_job = table_job(top_routes_per_month)
+most_searched_legs_job = table_job(most_searched_legs)
+fare_outliers_by_route_job = table_job(fare_outliers_by_route)
