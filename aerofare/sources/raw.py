@@ -42,6 +42,15 @@ def decode_lines(lines: DataFrame, line_col: str = "line", keep=()) -> DataFrame
     )
 
 
+def is_data_line() -> "F.Column":
+    """True for an export line that becomes a bronze row.
+
+    Line 1 of each file is its header; a line empty once its trailing
+    carriage return is removed is blank. Every other line is data.
+    """
+    return (F.col("line_number") != 1) & (strip_cr(F.col("line")) != "")
+
+
 def decode_export_lines(lines: DataFrame, keep=()) -> DataFrame:
     """Bronze rows from an export-lines table (source_file, line_number, line).
 
