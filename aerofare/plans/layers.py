@@ -112,11 +112,7 @@ def run_layered_refresh(
 
 
 def _reland(spark, source, target):
-    from aerofare.sources.tables import remove_marker, is_complete
-
-    if is_complete(spark, target):
-        remove_marker(spark, target)
-    return land_raw_exports(spark, source, target).count()
+    return land_raw_exports(spark, source, target, force=True).count()
 
 
 def layer_report(spark: SparkSession, root: str, rebuilt: dict) -> DataFrame:

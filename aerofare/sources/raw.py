@@ -82,7 +82,9 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
     return decode_lines(read_landed_text(spark, target), "value")
 
 
-def land_raw_exports(spark: SparkSession, source: str, target: str) -> DataFrame:
+def land_raw_exports(
+    spark: SparkSession, source: str, target: str, force: bool = False
+) -> DataFrame:
     """Land raw export lines once into ``target`` and report what was landed.
 
     ``source`` is a Parquet table of export lines (source_file, line_number,
@@ -92,11 +94,13 @@ def land_raw_exports(spark: SparkSession, source: str, target: str) -> DataFrame
     file and line order, as text under ``target/source_file=<name>/``; a
     trailing carriage return is dropped and duplicated lines stay duplicated.
 
+    With ``force`` the landing is redone even over a complete target.
+
     Returns one row per file: source_file, data_lines and copied.
     """
     if not path_exists(spark, source):
         raise FileNotFoundError(f"raw source not found: {source}")
-    if is_complete(spark, target):
+    if not force and is_complete(spark, target):
         return _landed_counts(spark, target).withColumn("copied", F.lit(False))
 
     lines = spark.read.parquet(source).where(F.col("line_number") > 1)

@@ -35,12 +35,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def remove_marker(spark: SparkSession, path: str) -> None:
-    """Delete the completion marker of a folder this library wrote."""
-    fs, hpath = _fs_path(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
-    fs.delete(hpath, False)
-
-
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run, under the session's checkpoint folder.
 
