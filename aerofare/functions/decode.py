@@ -10,8 +10,8 @@ from pyspark.sql import Column, functions as F
 # The export writes SQL NULL as this two-character marker.
 NULL_MARKER = "\\N"
 
-# Optional sign, integer digits, optional fraction; at least one digit.
-_INTEGRAL = r"^([+-]?)([0-9]*)(\.[0-9]*)?$"
+# Optional sign, then digits with an optional fraction, or a bare fraction.
+_INTEGRAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Decimal or exponent notation, or the special values NaN and Infinity.
 _FLOATING = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)$|^NaN$"
 
@@ -22,12 +22,9 @@ def strip_cr(line: Column) -> Column:
 
 
 def _integral(field: Column, target: str) -> Column:
-    sign = F.regexp_extract(field, _INTEGRAL, 1)
-    digits = F.regexp_extract(field, _INTEGRAL, 2)
-    whole = F.when(digits == "", F.lit("0")).otherwise(digits)
-    has_digit = F.regexp_like(field, F.lit(r"[0-9]"))
-    ok = F.regexp_like(field, F.lit(_INTEGRAL)) & has_digit
-    return F.when(ok, F.concat(sign, whole).try_cast(target))
+    whole = F.substring_index(field, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    return F.when(F.regexp_like(field, F.lit(_INTEGRAL)), whole.try_cast(target))
 
 
 def decode_field(field: Column, target: str) -> Column:

@@ -13,7 +13,7 @@ from aerofare.functions.dates import parse_date
 from aerofare.functions.decode import NULL_MARKER, decode_field, strip_cr
 from aerofare.operators.common import count_where, one, table_job
 from aerofare.plans.storage import replace
-from aerofare.sources.raw import FIELD_SEP, decode_fields, is_data_line
+from aerofare.sources.raw import FIELD_SEP, decode_text, is_data_line
 from aerofare.sources.tables import read_table, work_folder
 
 
@@ -107,10 +107,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     types = dict(schemas.BRONZE_COLUMNS)
     pos = {n: i for i, n in enumerate(schemas.BRONZE_NAMES)}
-    fields = F.split(F.col("text"), FIELD_SEP, -1)
+    checked = NUMBER_COLUMNS + BOOLEAN_COLUMNS + DATE_COLUMNS
+    base = lines.where(is_data_line()).select(
+        "source_file", "line_number", _clean().alias("text")
+    )
+    split = base.select("*", F.split(F.col("text"), FIELD_SEP, -1).alias("_fields"))
+    fields = split.select(
+        "source_file", "line_number", "text",
+        F.size("_fields").alias("_n"),
+        *[F.get(F.col("_fields"), pos[n]).alias(f"_{n}") for n in checked],
+    )
 
     def raw(name):
-        return F.get(fields, pos[name])
+        return F.col(f"_{name}")
 
     def holds_value(name):
         v = raw(name)
@@ -123,16 +132,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         return cond
 
     reason = (
-        F.when(F.size(fields) != len(schemas.BRONZE_NAMES), F.lit("field_count"))
+        F.when(F.col("_n") != len(schemas.BRONZE_NAMES), F.lit("field_count"))
         .when(any_bad(NUMBER_COLUMNS, lambda n: decode_field(raw(n), types[n])), F.lit("bad_number"))
         .when(any_bad(BOOLEAN_COLUMNS, lambda n: decode_field(raw(n), "boolean")), F.lit("bad_boolean"))
         .when(any_bad(DATE_COLUMNS, lambda n: parse_date(raw(n))), F.lit("bad_date"))
     )
-    return (
-        lines.where(is_data_line())
-        .select("source_file", "line_number", _clean().alias("text"))
-        .withColumn("reason", reason)
-    )
+    return fields.select("source_file", "line_number", "text", reason.alias("reason"))
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """Bronze rows of the data lines that pass every quarantine check."""
     ok = classify_lines(lines).where(F.col("reason").isNull())
-    return ok.select(*decode_fields(F.col("text")))
+    return decode_text(ok, "text")
 
 
 def _sql_decoded(expr, type_name):

@@ -2,7 +2,7 @@
 
 from aerofare.sources.tables import read_table, path_exists, is_complete, SUCCESS_MARKER
 from aerofare.sources.raw import (
-    decode_fields,
+    decode_text,
     decode_lines,
     decode_export_lines,
     land_raw_exports,
@@ -16,7 +16,7 @@ __all__ = [
     "path_exists",
     "is_complete",
     "SUCCESS_MARKER",
-    "decode_fields",
+    "decode_text",
     "decode_lines",
     "decode_export_lines",
     "land_raw_exports",

@@ -15,16 +15,23 @@ from aerofare.sources.tables import is_complete, path_exists
 FIELD_SEP = ","
 
 
-def decode_fields(line):
-    """The 27 bronze columns decoded by position from one raw line column.
+def decode_text(df: DataFrame, text_col: str, keep=()) -> DataFrame:
+    """The 27 bronze columns decoded by position from a clean line column.
 
-    Short lines pad with NULL, extra fields are ignored.
+    Short lines pad with NULL, extra fields are ignored. The line is split
+    once, in its own projection, and every column is decoded from that
+    array; Catalyst keeps the split as one computed column instead of
+    repeating it inside each field's expression.
     """
-    fields = F.split(line, FIELD_SEP, -1)
-    return [
-        decode_field(F.get(fields, i), type_name).alias(name)
-        for i, (name, type_name) in enumerate(schemas.BRONZE_COLUMNS)
-    ]
+    fields = df.select(*keep, F.split(F.col(text_col), FIELD_SEP, -1).alias("_fields"))
+    raw_cols = fields.select(
+        *keep,
+        *[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(schemas.BRONZE_NAMES)],
+    )
+    return raw_cols.select(
+        *keep,
+        *[decode_field(F.col(name), type_name).alias(name) for name, type_name in schemas.BRONZE_COLUMNS],
+    )
 
 
 def decode_lines(lines: DataFrame, line_col: str = "line", keep=()) -> DataFrame:
@@ -35,11 +42,8 @@ def decode_lines(lines: DataFrame, line_col: str = "line", keep=()) -> DataFrame
     in front of the bronze columns.
     """
     clean = strip_cr(F.col(line_col))
-    return (
-        lines.select(*keep, clean.alias("_line"))
-        .where(F.col("_line") != "")
-        .select(*keep, *decode_fields(F.col("_line")))
-    )
+    kept = lines.select(*keep, clean.alias("_line")).where(F.col("_line") != "")
+    return decode_text(kept, "_line", keep)
 
 
 def is_data_line() -> "F.Column":
