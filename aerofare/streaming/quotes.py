@@ -1,15 +1,16 @@
 """Streaming operators over fare quotes.
 
 A quote may be redelivered: the copy repeats its id and values with a later
-``received_at``. ``first_arrivals`` keeps, per key, the earliest copy; its
-state lives in Spark's checkpointed state store and is evicted once the
-arrival-time watermark passes the retention period. Downstream operators read
-the deduplicated stream.
+``received_at``. First arrivals are kept with a streaming aggregation per
+(quote id, search time), run entirely in the JVM: ``min_by`` over arrival
+time picks the earliest copy however copies are spread over micro-batches,
+and the aggregation records the first and last micro-batch that touched the
+key. In update mode each micro-batch emits the keys it touched; those whose
+first and last micro-batch are the current one are new and are written once.
+State is evicted when the search-time watermark passes ``RETENTION``.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from aerofare.functions.segments import first_piece
 
@@ -21,58 +22,76 @@ QUOTE_SCHEMA = (
 )
 QUOTE_COLUMNS = [c.strip().split(" ")[0] for c in QUOTE_SCHEMA.split(",")]
 
-# How long a key's first arrival is remembered, in arrival time.
+# How long after a search its quotes may still arrive (search-time watermark).
 RETENTION = "7 days"
-_RETENTION_MS = 7 * 24 * 3600 * 1000
 
 
-def read_quotes(spark: SparkSession, landing: str) -> DataFrame:
-    """The quote stream landing as Parquet files in ``landing``."""
-    return spark.readStream.schema(QUOTE_SCHEMA).parquet(landing)
+def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The quote stream landing as Parquet files anywhere below ``folder``."""
+    return (
+        spark.readStream.schema(QUOTE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .parquet(folder)
+    )
 
 
-def _first_arrival_fn(columns):
-    def fn(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        last_us = int(rows["_arrival_us"].max())
-        if not state.exists:
-            first = rows.sort_values(["_arrival_us"], kind="stable").iloc[[0]]
-            yield first[columns]
-        state.update((True,))
-        state.setTimeoutTimestamp(last_us // 1000 + _RETENTION_MS)
-
-    return fn
+def read_quote_table(spark: SparkSession, folder: str) -> DataFrame:
+    """What a quote stream wrote below ``folder``, read as a table."""
+    return spark.read.schema(QUOTE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def first_arrivals(stream: DataFrame, key: str = "quote_id", time_col: str = "received_at") -> DataFrame:
-    """Keep each ``key`` once, as its earliest-arriving copy (append-only).
+def first_arrival_state(stream: DataFrame, retention: str = RETENTION) -> DataFrame:
+    """Updating aggregate of each quote's earliest copy (update output mode).
 
-    Copies arriving in the same micro-batch are ordered by arrival time;
-    later micro-batches only bring later copies, which the state drops.
+    Copies share the quote id and search time, so both form the key; the
+    search time carries the watermark that evicts finished keys.
     """
     columns = list(stream.columns)
-    with_time = stream.withWatermark(time_col, RETENTION).withColumn(
-        "_arrival_us", F.unix_micros(F.col(time_col))
-    )
-    out_schema = stream.select(*columns).schema
-    return with_time.groupBy(key).applyInPandasWithState(
-        _first_arrival_fn(columns),
-        outputStructType=out_schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    return (
+        stream.withWatermark("searched_at", retention)
+        .withColumn("_batch_time", F.current_timestamp())
+        .groupBy("quote_id", "searched_at")
+        .agg(
+            F.min_by(F.struct(*columns), F.col("received_at")).alias("first"),
+            F.min("_batch_time").alias("_first_batch"),
+            F.max("_batch_time").alias("_last_batch"),
+        )
     )
 
 
-def late_quotes(stream: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
-    """First late copy of each quote: arrival more than ``lateness_seconds``
-    after its search, with the whole seconds of delay."""
+def new_first_arrivals(changed: DataFrame) -> DataFrame:
+    """From one micro-batch of ``first_arrival_state``, the quotes seen for the
+    first time in that micro-batch, as their earliest copy."""
+    return changed.where(F.col("_first_batch") == F.col("_last_batch")).select("first.*")
+
+
+def first_arrivals_writer(path: str, transform=None):
+    """``foreachBatch`` function writing each micro-batch's new first arrivals.
+
+    Micro-batch n is published whole as ``path/batch=n`` (kept if Spark
+    reruns the batch), so every quote is written exactly once and readers
+    of ``path`` never see a half-written batch.
+    """
+    from aerofare.streaming.sinks import publish_batch
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        rows = new_first_arrivals(changed)
+        if transform is not None:
+            rows = transform(rows)
+        publish_batch(rows, path, f"batch={batch_id:012d}")
+
+    return write
+
+
+def late_copies(stream: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
+    """Quote copies arriving more than ``lateness_seconds`` after their search."""
     delay_us = F.unix_micros("received_at") - F.unix_micros("searched_at")
-    late = stream.where(delay_us > F.lit(lateness_seconds * 1_000_000))
-    return first_arrivals(late).select(
+    return stream.where(delay_us > F.lit(lateness_seconds * 1_000_000))
+
+
+def with_delay(rows: DataFrame) -> DataFrame:
+    """Late-quote side table columns, with whole seconds of delay."""
+    return rows.select(
         "quote_id", "leg_id", "searched_at", "received_at",
         F.floor((F.unix_micros("received_at") - F.unix_micros("searched_at")) / F.lit(1_000_000))
         .cast("bigint").alias("delay_seconds"),
@@ -155,6 +174,9 @@ def quote_enrichment(quotes: DataFrame, airlines: DataFrame) -> DataFrame:
     )
 
 
+import pandas as pd
+from pyspark.sql.streaming.state import GroupStateTimeout
+
 ALERT_SCHEMA = "leg_id string, quote_id bigint, prev_quote_id bigint, prev_fare double, fare double, drop_pct double"
 
 
