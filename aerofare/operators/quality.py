@@ -309,18 +309,27 @@ exact_duplicate_rows_job = table_job(exact_duplicate_rows)
 def quarantine_bad_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw export lines into a quarantine table and accepted bronze rows.
 
-    Both are written to a new folder with their counts; the quarantine table
-    is returned, read back from storage.
+    Lines are classified once and written partitioned by outcome; the
+    quarantine table, the accepted bronze rows and the two counts are then
+    built from those partitions. (Filtering on the reason directly would let
+    the optimizer copy the whole classification into the scan's filter.)
+    The quarantine table is returned, read back from storage.
     """
     lines = read_table(spark, folder, "itinerary_lines")
     root = work_folder(spark, "quarantine")
-    replace(quarantine_bad_lines(lines), f"{root}/quarantine")
-    replace(accepted_rows(lines), f"{root}/bronze")
-    counts = (
-        classify_lines(lines)
-        .groupBy()
-        .agg(count_where(F.col("reason").isNull()).alias("n_accepted"),
-             count_where(F.col("reason").isNotNull()).alias("n_quarantined"))
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
+    classify_lines(lines).withColumn("outcome", outcome).write.mode("overwrite").partitionBy(
+        "outcome"
+    ).parquet(f"{root}/classified")
+    classified = spark.read.parquet(f"{root}/classified")
+    quarantined = classified.where(F.col("outcome") == "quarantined").select(
+        "source_file", "line_number", "reason", F.col("text").alias("line")
+    )
+    replace(quarantined, f"{root}/quarantine")
+    replace(decode_text(classified.where(F.col("outcome") == "accepted"), "text"), f"{root}/bronze")
+    counts = classified.groupBy().agg(
+        count_where(F.col("outcome") == "accepted").alias("n_accepted"),
+        count_where(F.col("outcome") == "quarantined").alias("n_quarantined"),
     )
     replace(counts, f"{root}/counts")
     return spark.read.parquet(f"{root}/quarantine")
