@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from aerofare.operators.common import fare, one, route_keys, table_job
 from aerofare.operators.summaries import MEDIAN_ACCURACY
+from aerofare.sources.tables import ensure_checkpoint_dir
 
 
 def approx_distinct_legs_per_route(itineraries: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -101,19 +102,21 @@ def approx_route_heavy_hitters(
         F.col("startingAirport").alias("origin"),
         F.col("destinationAirport").alias("dest"),
     )
-    summary = keyed.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    totals = summary.agg(F.sum("decrement").alias("d"), F.sum("n").alias("rows")).withColumn("_k", F.lit(1))
+    # The summary is small (at most ``counters`` rows per task); it is
+    # checkpointed so the Arrow pass over the data runs once for both uses.
+    ensure_checkpoint_dir(itineraries.sparkSession)
+    summary = keyed.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA).checkpoint(eager=True)
+    decrement = summary.agg(F.sum("decrement")).scalar()
+    rows = summary.agg(F.sum("n")).scalar()
     merged = (
         summary.where(F.col("h").isNotNull())
         .groupBy("h")
         .agg(F.first("origin").alias("origin"), F.first("dest").alias("dest"),
              F.sum("cnt").alias("cnt"))
-        .withColumn("_k", F.lit(1))
     )
     return (
-        merged.join(F.broadcast(totals), "_k")
-        .withColumn("est_count", (F.col("cnt") + F.col("d")).cast("bigint"))
-        .where(F.col("est_count") >= F.lit(threshold) * F.col("rows"))
+        merged.withColumn("est_count", (F.col("cnt") + decrement).cast("bigint"))
+        .where(F.col("est_count") >= F.lit(threshold) * rows)
         .select(
             F.col("origin").alias("starting_airport"),
             F.col("dest").alias("destination_airport"),

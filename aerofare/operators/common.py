@@ -44,16 +44,6 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataF
     return big.join(F.broadcast(small), on=on, how=how)
 
 
-def with_total(df: DataFrame, value: str, total_name: str) -> DataFrame:
-    """Attach the sum of ``value`` over all rows of a small aggregated result.
-
-    The one-row total is joined on a constant key, so no step moves all rows
-    into one partition.
-    """
-    total = df.agg(F.sum(value).alias(total_name)).withColumn("_k", F.lit(1))
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").drop("_k")
-
-
 def table_job(op, table: str = "itineraries"):
     """Wrap ``op(DataFrame)`` as a job of (spark, folder) reading ``table``."""
     from aerofare.sources.tables import read_table

@@ -60,12 +60,9 @@ def route_median_error(train: DataFrame, test: DataFrame) -> DataFrame:
     (the overall training median for routes unseen in training)."""
     med = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY label)")
     by_route = train.groupBy("startingAirport", "destinationAirport").agg(med.alias("route_med"))
-    overall = train.agg(med.alias("all_med")).withColumn("_k", F.lit(1))
-    return (
-        test.join(by_route, ["startingAirport", "destinationAirport"], "left")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(overall), "_k")
-        .agg(F.avg(F.abs(F.col("label") - F.coalesce("route_med", "all_med"))).alias("baseline_mae"))
+    overall = train.agg(med).scalar()
+    return test.join(by_route, ["startingAirport", "destinationAirport"], "left").agg(
+        F.avg(F.abs(F.col("label") - F.coalesce(F.col("route_med"), overall))).alias("baseline_mae")
     )
 
 
@@ -88,9 +85,9 @@ def fit_fare_model(itineraries: DataFrame, model_path: str, cutoff: str = CUTOFF
         F.col("prediction").alias("predicted_fare"),
     )
     model_err = scored.agg(F.avg(F.abs(F.col("actual_fare") - F.col("predicted_fare"))).alias("model_mae"))
-    metrics = model_err.withColumn("_k", F.lit(1)).join(
-        route_median_error(train, test).withColumn("_k", F.lit(1)), "_k"
-    ).drop("_k")
+    metrics = model_err.select(
+        "model_mae", route_median_error(train, test).scalar().alias("baseline_mae")
+    )
     metrics.write.mode("overwrite").parquet(f"{model_path}/metrics")
     return scored
 

@@ -184,7 +184,7 @@ def airport_hub_rank(
     """PageRank of airports over segment edges weighted by occurrences.
 
     Mass from airports without outgoing edges is spread evenly over all
-    airports (a one-row total joined to every airport). The scores are
+    airports (a scalar subquery over the current scores). The scores are
     iterated as DataFrame joins, each step checkpointed, until the summed
     absolute change over ``check_every`` steps is below ``tolerance``.
     """
@@ -212,23 +212,17 @@ def airport_hub_rank(
 
     def step(r):
         # r is checkpointed, so using it twice keeps the plan small.
-        mass = r.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0)).alias("dm"))
+        mass = r.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
         inflow = (
             links.join(r.select(F.col("node").alias("src"), "r"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("r") * F.col("p")).alias("inflow"))
         )
-        spread = F.col("dm") / F.lit(count)
-        return (
-            r.select("node", "dangling")
-            .join(inflow, "node", "left")
-            .withColumn("_k", F.lit(1))
-            .join(F.broadcast(mass.withColumn("_k", F.lit(1))), "_k")
-            .select(
-                "node", "dangling",
-                (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + spread))
-                .alias("r"),
-            )
+        spread = mass / F.lit(count)
+        return r.select("node", "dangling").join(inflow, "node", "left").select(
+            "node", "dangling",
+            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + spread))
+            .alias("r"),
         )
 
     done = 0
