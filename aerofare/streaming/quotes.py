@@ -174,55 +174,89 @@ def quote_enrichment(quotes: DataFrame, airlines: DataFrame) -> DataFrame:
     )
 
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 ALERT_SCHEMA = "leg_id string, quote_id bigint, prev_quote_id bigint, prev_fare double, fare double, drop_pct double"
+_ALERT_STATE = "legs array<string>, fares array<double>, ids array<bigint>, seen array<bigint>"
+_RETENTION_US = 7 * 24 * 3600 * 1_000_000
 
 
 def _drop_alert_fn(ratio):
     def fn(key, batches, state):
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows["total_fare"].notna()].sort_values(["_arrival_us", "quote_id"], kind="stable")
-        if rows.empty:
-            return
-        fares = rows["total_fare"].astype("float64").to_numpy()
-        ids = rows["quote_id"].astype("int64").to_numpy()
-        prev_fare = pd.Series(fares).shift(1)
-        prev_id = pd.Series(ids, dtype="Int64").shift(1)
+        rows = rows[rows["total_fare"].notna()]
         if state.exists:
-            last_fare, last_id = state.get
-            prev_fare.iloc[0] = last_fare
-            prev_id.iloc[0] = last_id
-        out = pd.DataFrame({
-            "leg_id": key[0],
-            "quote_id": ids,
-            "prev_quote_id": prev_id,
-            "prev_fare": prev_fare,
-            "fare": fares,
-        })
-        out = out[out["prev_fare"].notna() & (out["fare"] <= ratio * out["prev_fare"])]
-        out["drop_pct"] = 100.0 * (out["prev_fare"] - out["fare"]) / out["prev_fare"]
-        state.update((float(fares[-1]), int(ids[-1])))
-        if len(out):
-            yield out.astype({"prev_quote_id": "int64"})
+            legs, fares, ids, seen = state.get
+            known = pd.DataFrame({"leg_id": legs, "last_fare": fares, "last_id": ids, "seen": seen})
+        else:
+            known = pd.DataFrame({"leg_id": pd.Series(dtype=object), "last_fare": pd.Series(dtype="float64"),
+                                  "last_id": pd.Series(dtype="int64"), "seen": pd.Series(dtype="int64")})
+        if not rows.empty:
+            rows = rows.assign(fare=rows["total_fare"].astype("float64")).sort_values(
+                ["leg_id", "_arrival_us", "quote_id"], kind="stable")
+            by_leg = rows.groupby("leg_id", sort=False, dropna=False)
+            rows["prev_fare"] = by_leg["fare"].shift(1)
+            rows["prev_id"] = by_leg["quote_id"].shift(1)
+            carried = rows[["leg_id"]].merge(known, on="leg_id", how="left")
+            first = rows["prev_fare"].isna().to_numpy()
+            rows.loc[first, "prev_fare"] = carried.loc[first, "last_fare"].to_numpy()
+            rows.loc[first, "prev_id"] = carried.loc[first, "last_id"].to_numpy()
+            hit = rows[rows["prev_fare"].notna() & (rows["fare"] <= ratio * rows["prev_fare"])]
+            if len(hit):
+                yield pd.DataFrame({
+                    "leg_id": hit["leg_id"].to_numpy(),
+                    "quote_id": hit["quote_id"].astype("int64").to_numpy(),
+                    "prev_quote_id": hit["prev_id"].astype("int64").to_numpy(),
+                    "prev_fare": hit["prev_fare"].to_numpy(),
+                    "fare": hit["fare"].to_numpy(),
+                    "drop_pct": (100.0 * (hit["prev_fare"] - hit["fare"]) / hit["prev_fare"]).to_numpy(),
+                })
+            last = by_leg.tail(1)
+            latest = pd.DataFrame({"leg_id": last["leg_id"].to_numpy(), "last_fare": last["fare"].to_numpy(),
+                                   "last_id": last["quote_id"].astype("int64").to_numpy(),
+                                   "seen": last["_arrival_us"].astype("int64").to_numpy()})
+            known = pd.concat([known[~known["leg_id"].isin(latest["leg_id"])], latest], ignore_index=True)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if watermark_us > 0:
+            known = known[known["seen"] >= watermark_us - _RETENTION_US]
+        state.update((
+            known["leg_id"].tolist(),
+            known["last_fare"].astype("float64").tolist(),
+            known["last_id"].astype("int64").tolist(),
+            known["seen"].astype("int64").tolist(),
+        ))
 
     return fn
 
 
-def fare_drop_alerts(quotes: DataFrame, ratio: float = 0.8) -> DataFrame:
+def fare_drop_alerts(quotes: DataFrame, ratio: float = 0.8, buckets: int = None) -> DataFrame:
     """Alert when a leg's quoted fare is at most ``ratio`` times the fare of
     the leg's previous priced quote (ordered by arrival, then quote id).
 
-    The per-leg state holds only the previous quote's fare and id; each
-    micro-batch's quotes of a leg are ordered and compared in one vectorized
-    pass.
+    Legs are hashed into ``buckets`` state groups (default: four per shuffle
+    partition). Each micro-batch calls one vectorized pandas step per bucket,
+    which orders the bucket's quotes per leg and compares each with its
+    predecessor. The state keeps each leg's last fare and quote id, and drops
+    legs not quoted for seven days of arrival time (arrival-time watermark).
     """
-    rows = quotes.withColumn("_arrival_us", F.unix_micros("received_at"))
-    return rows.groupBy("leg_id").applyInPandasWithState(
+    spark = quotes.sparkSession
+    if buckets is None:
+        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = (
+        quotes.withWatermark("received_at", RETENTION)
+        .select(
+            F.pmod(F.xxhash64("leg_id"), F.lit(buckets)).alias("bucket"),
+            "leg_id", "quote_id", "total_fare",
+            F.unix_micros("received_at").alias("_arrival_us"),
+            "received_at",
+        )
+    )
+    return rows.groupBy("bucket").applyInPandasWithState(
         _drop_alert_fn(ratio),
         outputStructType=ALERT_SCHEMA,
-        stateStructType="last_fare double, last_quote_id bigint",
+        stateStructType=_ALERT_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
