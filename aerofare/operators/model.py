@@ -22,6 +22,11 @@ NUMERIC = ["nonstop", "basic", "distance", "has_distance", "lead_days"]
 CUTOFF = "2022-09-01"
 
 
+def _category(col):
+    """Category label for encoding; missing and empty values share one label."""
+    return F.when(col.isNull() | (col == ""), F.lit("<missing>")).otherwise(col)
+
+
 def model_frame(itineraries: DataFrame) -> DataFrame:
     """Rows usable for the fare model: parsed dates and a fare, with features."""
     sd = parse_date(F.col("searchDate"))
@@ -30,7 +35,7 @@ def model_frame(itineraries: DataFrame) -> DataFrame:
     return itineraries.select(
         "legId",
         sd.alias("search_date"),
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CATEGORICAL],
+        *[_category(F.col(c)).alias(c) for c in CATEGORICAL],
         F.col("isNonStop").cast("double").alias("nonstop"),
         F.coalesce(F.col("isBasicEconomy").cast("double"), F.lit(0.0)).alias("basic"),
         F.coalesce(dist, F.lit(0.0)).alias("distance"),

@@ -22,3 +22,9 @@ def test_segments_cover_complete_rows(spark, sf01):
     seg = model.fare_segment_clusters(it, k=4).collect()
     assert len(seg) == 4
     assert sum(r.n_rows for r in seg) > 0.9 * it.count()
+
+
+def test_fare_model_handles_empty_and_null_categories(spark, odd, scratch):
+    scored = model.fit_fare_model(read_table(spark, odd, "itineraries"), scratch)
+    assert scored.count() > 0
+    assert scored.where(F.col("predicted_fare").isNull()).count() == 0
