@@ -500,3 +500,76 @@ route_rank_by_airline_job = table_job(route_rank_by_airline)
 top_routes_per_month_job = table_job(top_routes_per_month)
 most_searched_legs_job = table_job(most_searched_legs)
 fare_outliers_by_route_job = table_job(fare_outliers_by_route)
+
+
+def route_fare_trend_by_search_week(itineraries: DataFrame) -> DataFrame:
+    """Weekly fare trend per directed route: rows, priced rows, mean and exact
+    lower-median fare by the week (Monday) of the search date.
+
+    Rows without a parsed search date are left out. The median keeps one count
+    per distinct fare of a (route, week), merged across tasks.
+    """
+    week = F.date_trunc("week", search_date()).cast("date")
+    return (
+        itineraries.select(*route_keys(), week.alias("search_week"), fare().alias("fare"))
+        .where(F.col("search_week").isNotNull())
+        .groupBy("starting_airport", "destination_airport", "search_week")
+        .agg(
+            F.count(one()).alias("n_rows"),
+            F.count("fare").alias("n_priced"),
+            F.avg("fare").alias("avg_fare"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY fare)").alias("median_fare"),
+        )
+    )
+
+
+ROUTE_FARE_TREND_BY_SEARCH_WEEK_SQL = f"""
+WITH s AS (
+  SELECT startingAirport AS a, destinationAirport AS b,
+         CAST(date_trunc('week', {date_sql('searchDate')}) AS DATE) AS w,
+         CAST(totalFare AS DOUBLE) AS f
+  FROM itineraries)
+SELECT a AS starting_airport, b AS destination_airport, w AS search_week, count(*) AS n_rows,
+       count(f) AS n_priced, avg(f) AS avg_fare, quantile_disc(f, 0.5) AS median_fare
+FROM s WHERE w IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def airline_market_share_by_month(itineraries: DataFrame) -> DataFrame:
+    """Share of search results per first-segment carrier within each calendar
+    month of flight (years merged), with the carrier's mean fare.
+
+    Rows without a parsed flight date are left out; a NULL carrier is a group.
+    Month totals come from a second, much smaller aggregation of the counts.
+    """
+    counts = (
+        itineraries.select(
+            F.month(flight_date()).alias("month"),
+            first_piece(F.col("segmentsAirlineCode")).alias("airline_code"),
+            fare().alias("fare"),
+        )
+        .where(F.col("month").isNotNull())
+        .groupBy("month", "airline_code")
+        .agg(F.count(one()).alias("n_rows"), F.avg("fare").alias("avg_fare"))
+    )
+    totals = counts.groupBy(F.col("month").alias("m")).agg(F.sum("n_rows").alias("month_rows"))
+    return counts.join(totals, F.col("month") == F.col("m")).select(
+        "month", "airline_code", "n_rows",
+        (F.col("n_rows") / F.col("month_rows")).alias("share"),
+        "avg_fare",
+    )
+
+
+AIRLINE_MARKET_SHARE_BY_MONTH_SQL = f"""
+WITH c AS (
+  SELECT CAST(month({date_sql('flightDate')}) AS INTEGER) AS month,
+         {first_piece_sql('segmentsAirlineCode')} AS airline_code,
+         count(*) AS n_rows, avg(CAST(totalFare AS DOUBLE)) AS avg_fare
+  FROM itineraries GROUP BY 1, 2)
+SELECT month, airline_code, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY month) AS share, avg_fare
+FROM c WHERE month IS NOT NULL
+"""
+
+
+route_fare_trend_by_search_week_job = table_job(route_fare_trend_by_search_week)
+airline_market_share_by_month_job = table_job(airline_market_share_by_month)

@@ -23,6 +23,8 @@ CASES = [
     (fares.top_routes_per_month_job, fares.TOP_ROUTES_PER_MONTH_SQL),
     (fares.most_searched_legs_job, fares.MOST_SEARCHED_LEGS_SQL),
     (fares.fare_outliers_by_route_job, fares.FARE_OUTLIERS_BY_ROUTE_SQL),
+    (fares.route_fare_trend_by_search_week_job, fares.ROUTE_FARE_TREND_BY_SEARCH_WEEK_SQL),
+    (fares.airline_market_share_by_month_job, fares.AIRLINE_MARKET_SHARE_BY_MONTH_SQL),
 ]
 
 
