@@ -4,10 +4,8 @@
   is partitioned by source file and written with dynamic partition
   overwrite, so a file interrupted mid-way is simply rewritten on the next
   run; a ledger table records each ingested file durably.
-* ``upsert_batch`` merges a batch into a table keyed by (leg, search date).
-  Each merge writes a new complete version folder (copy on write); readers
-  take the newest complete version, so a failed merge leaves the previous
-  version intact.
+* ``upsert_batch`` merges a batch into a table keyed by (leg, search date),
+  partitioned by search date; only the dates a batch touches are rewritten.
 * ``write_silver_by_flight_month`` writes silver partitioned by flight
   month; rewriting some months replaces only their partitions.
 """
@@ -18,7 +16,7 @@ from aerofare.functions.dates import parse_date
 from aerofare.operators.common import fare, one
 from aerofare.operators.refine import to_silver
 from aerofare.sources.raw import decode_export_lines, is_data_line
-from aerofare.sources.tables import SUCCESS_MARKER, _fs_path, is_complete, path_exists
+from aerofare.sources.tables import SUCCESS_MARKER, is_complete, path_exists
 
 LEDGER_SCHEMA = "source_file string, ingested_in_run int, bronze_rows bigint"
 
@@ -80,47 +78,45 @@ def dedupe_batch(batch: DataFrame, batch_no: int) -> DataFrame:
 
 
 KEY = ["legId", "search_date"]
-
-
-def _versions(spark: SparkSession, root: str):
-    if not path_exists(spark, root):
-        return []
-    fs, hpath = _fs_path(spark, root)
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    done = [n for n in names if n.startswith("v=") and is_complete(spark, f"{root}/{n}")]
-    return sorted(done)
-
-
-def current_version(spark: SparkSession, root: str):
-    """Path of the newest complete version of a keyed table, or None."""
-    versions = _versions(spark, root)
-    return f"{root}/{versions[-1]}" if versions else None
+KEYED_SCHEMA = "legId string, total_fare double, seats_remaining int, batch_no int, search_date date"
 
 
 def read_keyed(spark: SparkSession, root: str) -> DataFrame:
     """The current contents of a keyed table."""
-    path = current_version(spark, root)
-    if path is None:
-        raise FileNotFoundError(f"no complete version under {root}")
-    return spark.read.parquet(path)
+    if not path_exists(spark, root):
+        raise FileNotFoundError(f"no keyed table at {root}")
+    return (
+        spark.read.schema(KEYED_SCHEMA).option("basePath", root).parquet(root)
+        .select("legId", "search_date", "total_fare", "seats_remaining", "batch_no")
+    )
 
 
-def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_no: int) -> str:
+def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_no: int) -> None:
     """Merge a batch of itinerary rows into the keyed table at ``root``.
 
-    A key present in the batch takes the batch's row; other keys keep their
-    row. Replaying a batch yields the same contents. Returns the new version.
+    The table is partitioned by search date. A key present in the batch takes
+    the batch's row; other keys keep theirs. Only the search dates the batch
+    touches are rewritten: their merged rows are staged in a fresh folder, then
+    moved into the table with dynamic partition overwrite (a job may not
+    overwrite the partitions it reads). Replaying a batch yields the same
+    contents, so a merge interrupted between the two steps can simply be rerun.
     """
+    from aerofare.sources.tables import work_folder
+
     rows = dedupe_batch(batch, batch_no)
-    current = current_version(spark, root)
-    if current is not None:
-        kept = spark.read.parquet(current).join(rows.select(*KEY), KEY, "left_anti")
-        rows = kept.unionByName(rows)
-    versions = _versions(spark, root)
-    next_no = int(versions[-1][2:]) + 1 if versions else 1
-    target = f"{root}/v={next_no:06d}"
-    rows.write.mode("overwrite").parquet(target)
-    return target
+    if path_exists(spark, root):
+        touched = rows.select("search_date").distinct()
+        current = read_keyed(spark, root).join(touched, "search_date", "left_semi")
+        rows = current.join(rows.select(*KEY), KEY, "left_anti").unionByName(rows)
+    staging = f"{work_folder(spark, 'upsert-staging')}/rows"
+    rows.write.mode("overwrite").partitionBy("search_date").parquet(staging)
+    (
+        spark.read.schema(KEYED_SCHEMA).option("basePath", staging).parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("search_date")
+        .parquet(root)
+    )
 
 
 def flight_month(silver: DataFrame) -> DataFrame:
