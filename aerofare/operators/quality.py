@@ -234,11 +234,18 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     value is combined on each task before it is shuffled.
     """
     fields = df.schema.fields
+
+    def as_text(f):
+        # Floating values are compared by value: adding 0.0 turns -0.0 into 0.0.
+        if schemas.type_name(f.dataType) in ("float", "double"):
+            return (F.col(f.name).cast("double") + F.lit(0.0)).cast("string")
+        return F.col(f.name).cast("string")
+
     cells = F.array(*[
         F.struct(
             F.lit(i).alias("pos"),
             F.lit(f.name).alias("column_name"),
-            F.col(f.name).cast("string").alias("value"),
+            as_text(f).alias("value"),
             F.lit(schemas.type_name(f.dataType) == "string").alias("is_text"),
         )
         for i, f in enumerate(fields)
