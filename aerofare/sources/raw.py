@@ -64,14 +64,6 @@ def decode_export_lines(lines: DataFrame, keep=()) -> DataFrame:
     return decode_lines(lines.where(F.col("line_number") != 1), "line", keep)
 
 
-def _landed_counts(spark: SparkSession, target: str) -> DataFrame:
-    return (
-        read_landed_text(spark, target)
-        .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("data_lines"))
-    )
-
-
 def read_landed_text(spark: SparkSession, target: str) -> DataFrame:
     """Landed lines as (value, source_file); one folder per source file."""
     return (
@@ -100,16 +92,21 @@ def land_raw_exports(
 
     With ``force`` the landing is redone even over a complete target.
 
-    Returns one row per file: source_file, data_lines and copied.
+    Returns one row per source file: source_file, data_lines (its lines after
+    the header) and copied.
     """
     if not path_exists(spark, source):
         raise FileNotFoundError(f"raw source not found: {source}")
+    lines = spark.read.parquet(source)
+    counts = lines.groupBy("source_file").agg(
+        F.count(F.when(F.col("line_number") > 1, F.lit(1))).alias("data_lines")
+    )
     if not force and is_complete(spark, target):
-        return _landed_counts(spark, target).withColumn("copied", F.lit(False))
+        return counts.withColumn("copied", F.lit(False))
 
-    lines = spark.read.parquet(source).where(F.col("line_number") > 1)
     (
-        lines.select("source_file", "line_number", strip_cr(F.col("line")).alias("value"))
+        lines.where(F.col("line_number") > 1)
+        .select("source_file", "line_number", strip_cr(F.col("line")).alias("value"))
         .repartitionByRange("source_file", "line_number")
         .sortWithinPartitions("source_file", "line_number")
         .select("value", "source_file")
@@ -117,7 +114,6 @@ def land_raw_exports(
         .partitionBy("source_file")
         .text(target)
     )
-    counts = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("data_lines"))
     return counts.withColumn("copied", F.lit(True))
 
 

@@ -131,15 +131,15 @@ def test_interrupted_silver_is_rebuilt(spark, golden_source, scratch):
 def test_landing_keeps_lines_and_drops_headers(spark, scratch):
     # Made-up lines: CRLF endings, a blank line, a duplicate and a repeated header.
     lines = ["x,1\r", "", "x,1", HEADER, "y,2"]
-    src = write_lines(spark, os.path.join(scratch, "in"), {"f1.csv": lines, "f2.csv": ["z"]})
+    src = write_lines(spark, os.path.join(scratch, "in"), {"f1.csv": lines, "f2.csv": ["z"], "f3.csv": []})
     target = os.path.join(scratch, "bronze")
     first = {r.source_file: (r.data_lines, r.copied)
              for r in raw.land_raw_exports(spark, src, target).collect()}
-    assert first == {"f1.csv": (5, True), "f2.csv": (1, True)}
+    assert first == {"f1.csv": (5, True), "f2.csv": (1, True), "f3.csv": (0, True)}
     landed = sorted(r.value for r in raw.read_landed_text(spark, target).collect())
     assert landed == sorted(["x,1", "", "x,1", HEADER, "y,2", "z"])
     again = {r.source_file: r.copied for r in raw.land_raw_exports(spark, src, target).collect()}
-    assert again == {"f1.csv": False, "f2.csv": False}
+    assert again == {"f1.csv": False, "f2.csv": False, "f3.csv": False}
     assert raw.read_landed(spark, target).count() == 5
 
 
