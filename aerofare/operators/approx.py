@@ -141,13 +141,13 @@ def stratified_sample_by_route(
 def interpolated_histogram_median(itineraries: DataFrame, bins: int = 10000) -> DataFrame:
     """Per month of flight: the median interpolated on the fare histogram.
 
-    This is the median of the original warehouse's ``percentile_approx``:
-    with the histogram's bins in ascending order and their counts, take the
+    This is the median of Hive's ``percentile_approx``, kept for comparing
+    with figures computed that way: with the histogram's bins in ascending order and their counts, take the
     first bin b where the running count reaches half of all fares; the
     result is x[b-1] + (n/2 - count before b) * (x[b] - x[b-1]) / count(b),
     or x[0] if b is the first bin. While a month has at most ``bins`` distinct
     fares the histogram holds one bin per distinct fare, so the value is
-    exactly the warehouse's; ``exact_histogram`` says whether that holds.
+    exactly Hive's; ``exact_histogram`` says whether that holds.
 
     Fares are counted per (month, fare) with partial aggregation; the window
     then runs over the distinct fares of a month, not its rows.
