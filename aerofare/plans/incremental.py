@@ -109,7 +109,10 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_no: int
         current = read_keyed(spark, root).join(touched, "search_date", "left_semi")
         rows = current.join(rows.select(*KEY), KEY, "left_anti").unionByName(rows)
     staging = f"{work_folder(spark, 'upsert-staging')}/rows"
-    rows.write.mode("overwrite").partitionBy("search_date").parquet(staging)
+    (
+        rows.repartitionByRange("search_date", "legId")
+        .write.mode("overwrite").partitionBy("search_date").parquet(staging)
+    )
     (
         spark.read.schema(KEYED_SCHEMA).option("basePath", staging).parquet(staging)
         .write.mode("overwrite")
@@ -133,8 +136,12 @@ def write_silver_by_flight_month(silver: DataFrame, path: str, months=None) -> N
     rows = flight_month(silver)
     if months is not None:
         rows = rows.where(F.col("flight_month").isin(list(months)))
+    # Range partitioning on (month, leg) gives each task a contiguous slice of
+    # one or two months, so each month is written as a few large files, and a
+    # month holding most rows is still spread over many tasks.
     (
-        rows.write.mode("overwrite")
+        rows.repartitionByRange("flight_month", "legId")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("flight_month")
         .orc(path)
