@@ -10,9 +10,9 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from aerofare.operators.common import fare, one, route_keys, table_job
+from aerofare.operators.common import fare, flight_date, one, route_keys, table_job
 from aerofare.operators.summaries import MEDIAN_ACCURACY
 from aerofare.sources.tables import ensure_checkpoint_dir
 
@@ -152,9 +152,6 @@ def interpolated_histogram_median(itineraries: DataFrame, bins: int = 10000) ->
     Fares are counted per (month, fare) with partial aggregation; the window
     then runs over the distinct fares of a month, not its rows.
     """
-    from pyspark.sql import Window
-    from aerofare.operators.common import flight_date
-
     per_value = (
         itineraries.select(F.month(flight_date()).alias("month"), fare().alias("x"))
         .where(F.col("x").isNotNull())

@@ -16,7 +16,7 @@ from aerofare.functions.dates import parse_date
 from aerofare.operators.common import fare, one
 from aerofare.operators.refine import to_silver
 from aerofare.sources.raw import decode_export_lines, is_data_line
-from aerofare.sources.tables import SUCCESS_MARKER, is_complete, path_exists
+from aerofare.sources.tables import is_complete, path_exists, read_table, work_folder
 
 LEDGER_SCHEMA = "source_file string, ingested_in_run int, bronze_rows bigint"
 
@@ -101,8 +101,6 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_no: int
     overwrite the partitions it reads). Replaying a batch yields the same
     contents, so a merge interrupted between the two steps can simply be rerun.
     """
-    from aerofare.sources.tables import work_folder
-
     rows = dedupe_batch(batch, batch_no)
     if path_exists(spark, root):
         touched = rows.select("search_date").distinct()
@@ -161,8 +159,6 @@ def partitioned_silver_by_flight_month(spark: SparkSession, folder: str) -> Data
     """Write silver by flight month, rewrite the earliest month in place, and
     report the rows of every partition.
     """
-    from aerofare.sources.tables import read_table, work_folder
-
     silver = to_silver(read_table(spark, folder, "itineraries"))
     path = f"{work_folder(spark, 'by-month')}/silver"
     write_silver_by_flight_month(silver, path)
@@ -182,14 +178,3 @@ SELECT strftime(CAST(try_strptime(regexp_extract(flightDate, '^[0-9]{4}-[0-9]{1,
 FROM itineraries GROUP BY 1
 """
 
-
-__all__ = [
-    "SUCCESS_MARKER",
-    "ingest_new_files",
-    "ingested_files",
-    "upsert_batch",
-    "read_keyed",
-    "write_silver_by_flight_month",
-    "partition_counts",
-    "partitioned_silver_by_flight_month",
-]

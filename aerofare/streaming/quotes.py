@@ -10,9 +10,12 @@ first and last micro-batch are the current one are new and are written once.
 State is evicted when the search-time watermark passes ``RETENTION``.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from aerofare.functions.segments import first_piece
+from aerofare.streaming.sinks import publish_batch
 
 QUOTE_SCHEMA = (
     "quote_id bigint, leg_id string, searched_at timestamp, received_at timestamp, "
@@ -72,8 +75,6 @@ def first_arrivals_writer(path: str, transform=None):
     reruns the batch), so every quote is written exactly once and readers
     of ``path`` never see a half-written batch.
     """
-    from aerofare.streaming.sinks import publish_batch
-
     def write(changed: DataFrame, batch_id: int) -> None:
         rows = new_first_arrivals(changed)
         if transform is not None:
@@ -174,10 +175,6 @@ def quote_enrichment(quotes: DataFrame, airlines: DataFrame) -> DataFrame:
     )
 
 
-import numpy as np
-import pandas as pd
-from pyspark.sql.streaming.state import GroupStateTimeout
-
 ALERT_SCHEMA = "leg_id string, quote_id bigint, prev_quote_id bigint, prev_fare double, fare double, drop_pct double"
 _ALERT_STATE = "legs array<string>, fares array<double>, ids array<bigint>, seen array<bigint>"
 _RETENTION_US = 7 * 24 * 3600 * 1_000_000
