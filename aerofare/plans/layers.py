@@ -19,6 +19,7 @@ from aerofare.operators import summaries
 from aerofare.operators.refine import to_silver
 from aerofare.plans.storage import conform, replace, write_once
 from aerofare.sources.raw import land_raw_exports, read_landed
+from aerofare.sources.tables import is_complete
 
 log = logging.getLogger(__name__)
 
@@ -101,8 +102,8 @@ def run_layered_refresh(
         _stage("land", _reland, spark, source, paths[BRONZE])
         rebuilt[BRONZE] = True
     else:
-        landed = _stage("land", land_raw_exports, spark, source, paths[BRONZE])
-        rebuilt[BRONZE] = bool(landed.where("copied").limit(1).count())
+        rebuilt[BRONZE] = not is_complete(spark, paths[BRONZE])
+        _stage("land", land_raw_exports, spark, source, paths[BRONZE])
     bronze = read_landed(spark, paths[BRONZE])
     rebuilt[SILVER] = _stage("silver", build_silver, bronze, paths[SILVER], refresh)
     _stage("gold", publish_gold, spark, paths[SILVER], root)
