@@ -6,7 +6,7 @@ so quotes are ordinary characters, an empty field stays distinguishable from
 the NULL marker, and a malformed field can only turn into NULL.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aerofare import schemas
 from aerofare.functions.decode import decode_field, strip_cr
@@ -46,7 +46,7 @@ def decode_lines(lines: DataFrame, line_col: str = "line", keep=()) -> DataFrame
     return decode_text(kept, "_line", keep)
 
 
-def is_data_line() -> "F.Column":
+def is_data_line() -> Column:
     """True for an export line that becomes a bronze row.
 
     Line 1 of each file is its header; a line empty once its trailing
