@@ -94,7 +94,7 @@ def seats_remaining_by_lead_time(itineraries: DataFrame) -> DataFrame:
         .agg(
             F.count(one()).alias("n_rows"),
             F.avg(seats).cast("double").alias("avg_seats"),
-            (count_where(seats <= 2) / F.count(seats)).alias("low_share"),
+            F.when(F.count(seats) > 0, count_where(seats <= 2) / F.count(seats)).alias("low_share"),
         )
     )
 

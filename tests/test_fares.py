@@ -33,3 +33,13 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_matches(job(spark, folder), sql, folder)
+
+
+def test_low_share_is_null_without_seat_counts(spark):
+    # Made-up rows: one lead time whose seat counts are all missing.
+    rows = [("2022-05-01", "2022-05-03", None), ("2022-05-01", "2022-05-03", None),
+            ("2022-05-01", "2022-05-04", 1)]
+    df = spark.createDataFrame(rows, "searchDate string, flightDate string, seatsRemaining int")
+    got = {r.lead_days: (r.n_rows, r.avg_seats, r.low_share)
+           for r in fares.seats_remaining_by_lead_time(df).collect()}
+    assert got == {2: (2, None, None), 3: (1, 1.0, 1.0)}
