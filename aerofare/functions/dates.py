@@ -20,18 +20,18 @@ def epoch_to_utc_text(seconds: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of an epoch second in UTC; NULL for NULL.
 
     Computed arithmetically so the result does not depend on the session
-    time zone.
+    time zone. Values too far out for a date give NULL rather than failing.
     """
     days = F.floor(seconds / F.lit(86400))
     rest = seconds - days * F.lit(86400)
-    day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.try_cast("int"))
     clock = F.format_string(
         "%02d:%02d:%02d",
         (rest / 3600).cast("int"),
         ((rest % 3600) / 60).cast("int"),
         (rest % 60).cast("int"),
     )
-    return F.when(seconds.isNotNull(), F.concat_ws(" ", day.cast("string"), clock))
+    return F.when(day.isNotNull(), F.concat_ws(" ", day.cast("string"), clock))
 
 
 def lead_days(search_text: Column, flight_text: Column) -> Column:

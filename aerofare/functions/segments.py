@@ -6,8 +6,9 @@ from pyspark.sql import Column, functions as F
 SEGMENT_SEP = "||"
 _SEP_PATTERN = r"\|\|"
 
-# ISO-8601 duration as exported: PT, optional days before T, hours, minutes.
-_DURATION = r"^P(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?$"
+# Duration text: P, optional days, T, optional days, hours and minutes
+# (P1DT2H and PT1D2H are both read as one day and two hours).
+_DURATION = r"^P(?:([0-9]{1,9})D)?T(?:([0-9]{1,9})D)?(?:([0-9]{1,9})H)?(?:([0-9]{1,9})M)?$"
 
 
 def pieces(field: Column) -> Column:
@@ -26,12 +27,13 @@ def piece_count(field: Column) -> Column:
 
 
 def duration_minutes(text: Column) -> Column:
-    """Minutes of a ``PT5H30M`` / ``P1DT2H`` style duration, NULL if malformed."""
+    """Minutes of a ``PT5H30M`` / ``P1DT2H`` style duration, NULL if malformed
+    (``PT`` alone has no part and is malformed)."""
     ok = F.regexp_like(text, F.lit(_DURATION)) & (text != "PT")
 
     def part(i):
         raw = F.regexp_extract(text, _DURATION, i)
         return F.when(raw == "", F.lit(0)).otherwise(raw.try_cast("bigint"))
 
-    minutes = part(1) * 1440 + part(2) * 60 + part(3)
-    return F.when(ok, minutes.cast("int"))
+    minutes = (part(1) + part(2)) * 1440 + part(3) * 60 + part(4)
+    return F.when(ok, minutes.try_cast("int"))

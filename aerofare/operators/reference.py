@@ -66,7 +66,7 @@ def departure_local_hour_profile(itineraries: DataFrame, airports: DataFrame) ->
     """
     first = first_piece(F.col("segmentsDepartureTimeRaw"))
     rows = itineraries.select(
-        F.substring(first, 12, 2).cast("int").alias("local_hour"),
+        F.substring(first, 12, 2).try_cast("int").alias("local_hour"),
         F.regexp_like(first, F.lit(_LOCAL_TIME)).alias("ok"),
         _offset_minutes(first).alias("offset"),
         F.col("startingAirport").alias("origin"),

@@ -186,6 +186,6 @@ def test_silver_dates_and_epochs(spark):
     )
     got = [str(r[0]) for r in df.select(parse_date(F.col("t"))).collect()]
     assert got == ["2022-04-17", "2022-04-07", "None", "None", "None", "None", "None"]
-    e = spark.createDataFrame([(1650214620,), (None,), (-1,)], "e bigint")
+    e = spark.createDataFrame([(1650214620,), (None,), (-1,), (9_000_000_000_000_000_000,)], "e bigint")
     assert [r[0] for r in e.select(epoch_to_utc_text(F.col("e"))).collect()] == [
-        "2022-04-17 16:57:00", None, "1969-12-31 23:59:59"]
+        "2022-04-17 16:57:00", None, "1969-12-31 23:59:59", None]

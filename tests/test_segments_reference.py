@@ -50,3 +50,13 @@ def test_explode_segments_pairs_pieces(spark):
     assert len({r.row_id for r in l1}) == 1
     assert len({r.row_id for r in by_leg["L2"]}) == 2
     assert by_leg["L4"][0].departure_airport == "" and by_leg["L4"][0].segment_no == 1
+
+
+def test_duration_minutes_forms(spark):
+    from aerofare.functions.segments import duration_minutes
+
+    texts = ["PT5H30M", "PT7H", "PT45M", "P1DT2H", "PT", "5H", "PT1H2", None, "P99999999999D" + "T1H",
+             "PT1D2H"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(duration_minutes(F.col("t"))).collect()]
+    assert got == [330, 420, 45, 1560, None, None, None, None, None, 1560]
