@@ -5,7 +5,6 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from aerofare.operators import approx
 from tests.compare import assert_matches, duck_rows

@@ -2,7 +2,7 @@
 
 import pytest
 
-from aerofare.operators import fares, summaries
+from aerofare.operators import fares
 from tests.compare import assert_matches
 
 CASES = [
