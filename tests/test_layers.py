@@ -20,7 +20,8 @@ HEADER = ",".join(schemas.BRONZE_NAMES)
 # Positions (0-based) of the fields the golden case fills in.
 POS = {n: i for i, n in enumerate(schemas.BRONZE_NAMES)}
 
-# Golden itineraries: flight date, origin, destination, airline code, name, fare.
+# Golden itineraries, made up for this test: flight date, origin, destination,
+# airline code, airline name, total fare.
 GOLDEN = [
     ("2022-04-17", "LGA", "LAX", "DL", "Carrier DL", "100.00"),
     ("2022-04-18", "LGA", "LAX", "DL", "Carrier DL", "200.00"),
@@ -189,3 +190,19 @@ def test_silver_dates_and_epochs(spark):
     e = spark.createDataFrame([(1650214620,), (None,), (-1,), (9_000_000_000_000_000_000,)], "e bigint")
     assert [r[0] for r in e.select(epoch_to_utc_text(F.col("e"))).collect()] == [
         "2022-04-17 16:57:00", None, "1969-12-31 23:59:59", None]
+
+
+def test_register_keeps_an_existing_name(spark, golden_source, scratch):
+    target = os.path.join(scratch, "bronze")
+    raw.land_raw_exports(spark, golden_source, target).collect()
+    name = "bronze_itineraries_case"
+    spark.catalog.dropTempView(name)
+    first = raw.register_bronze_table(spark, target, name)
+    assert [r.column_name for r in first.collect()] == schemas.BRONZE_NAMES
+    assert spark.table(name).count() == 8
+    other = os.path.join(scratch, "other")
+    raw.land_raw_exports(spark, write_lines(spark, os.path.join(scratch, "in2"),
+                                            {"x.csv": [golden_line(*GOLDEN[0])]}), other).collect()
+    raw.register_bronze_table(spark, other, name)
+    assert spark.table(name).count() == 8
+    spark.catalog.dropTempView(name)
