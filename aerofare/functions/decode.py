@@ -17,8 +17,11 @@ _FLOATING = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)$|^Na
 
 
 def strip_cr(line: Column) -> Column:
-    """Drop one trailing carriage return (files written with CRLF endings)."""
-    return F.regexp_replace(line, "\r\\z", "")
+    """Drop one trailing carriage return (files written with CRLF endings).
+
+    A suffix test and a substring, so the line is not scanned by a regex.
+    """
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def _integral(field: Column, target: str) -> Column:
