@@ -105,6 +105,34 @@ def fare_history_scd2(itineraries: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def extend_fare_history(history: DataFrame, later_rows: DataFrame) -> DataFrame:
+    """Fare history after adding itinerary rows of later search days.
+
+    ``history`` is a versioned history as ``fare_history_scd2`` returns it;
+    ``later_rows`` holds search days after every day already in it (a daily
+    append). Only the current version of each leg is reopened: it is walked
+    together with the new days, closed when a new day's fare differs, and
+    new versions are opened. Closed versions pass through untouched, so the
+    work grows with the new days, not with the history. The result equals
+    rebuilding the history from all rows.
+    """
+    closed = history.where(~F.col("is_current"))
+    current = history.where(F.col("is_current")).select(
+        "legId", F.col("valid_from").alias("search_date"), "fare"
+    )
+    days = daily_fares(later_rows).select("legId", "search_date", "fare")
+    by_day = Window.partitionBy("legId").orderBy("search_date")
+    walked = current.unionByName(days).withColumn("prev", F.lag("fare").over(by_day))
+    starts = walked.where(F.col("prev").isNull() | (F.col("fare") != F.col("prev")))
+    reopened = starts.select(
+        "legId",
+        F.col("search_date").alias("valid_from"),
+        F.lead("search_date").over(by_day).alias("valid_to"),
+        "fare",
+    ).withColumn("is_current", F.col("valid_to").isNull())
+    return closed.unionByName(reopened)
+
+
 FARE_HISTORY_SCD2_SQL = f"""
 WITH d AS (
   SELECT legId, {date_sql('searchDate')} AS day, min(CAST(totalFare AS DOUBLE)) AS fare
