@@ -1,6 +1,6 @@
 """Command line: run the layered refresh, or one job, on a Spark cluster.
 
-    python -m aerofare refresh --source RAW_LINES --root ROOT [--refresh]
+    python -m aerofare refresh --source RAW_FILES --root ROOT [--refresh]
     python -m aerofare job MODULE:FUNCTION --folder TABLES --out OUTPUT
 
 (or ``spark-submit aerofare/__main__.py ...`` with the package shipped
@@ -23,7 +23,9 @@ def main(argv=None):
     parser = argparse.ArgumentParser(prog="aerofare")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="land, decode, build silver and publish gold")
-    refresh.add_argument("--source", required=True, help="Parquet table of raw export lines")
+    refresh.add_argument("--source", required=True, help="raw export files, or a table of their lines")
+    refresh.add_argument("--source-format", choices=["files", "lines"], default="files",
+                         help="raw delimited files (default) or a Parquet table of lines")
     refresh.add_argument("--root", required=True, help="folder holding the layers")
     refresh.add_argument("--refresh", action="store_true", help="rebuild every layer")
     job = sub.add_parser("job", help="run one job and write its result")
@@ -34,7 +36,9 @@ def main(argv=None):
 
     spark = SparkSession.builder.appName(f"aerofare-{args.command}").getOrCreate()
     if args.command == "refresh":
-        run_layered_refresh(spark, args.source, args.root, refresh=args.refresh).show(truncate=False)
+        report = run_layered_refresh(spark, args.source, args.root, refresh=args.refresh,
+                                     source_format=args.source_format)
+        report.show(truncate=False)
     else:
         module, _, name = args.target.partition(":")
         fn = getattr(importlib.import_module(module), name)

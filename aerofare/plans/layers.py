@@ -18,7 +18,7 @@ from aerofare import schemas
 from aerofare.operators import summaries
 from aerofare.operators.refine import to_silver
 from aerofare.plans.storage import conform, replace, write_once
-from aerofare.sources.raw import land_raw_exports, read_landed
+from aerofare.sources.raw import land_export_files, land_raw_exports, read_landed
 from aerofare.sources.tables import is_complete
 
 log = logging.getLogger(__name__)
@@ -89,21 +89,20 @@ def _stage(name, fn, *args, **kwargs):
 
 
 def run_layered_refresh(
-    spark: SparkSession, source: str, root: str, refresh: bool = False
+    spark: SparkSession, source: str, root: str, refresh: bool = False,
+    source_format: str = "lines",
 ) -> DataFrame:
-    """Run all stages for the raw export table at ``source`` into ``root``.
+    """Run all stages for the raw exports at ``source`` into ``root``.
 
-    Returns one row per layer table: layer, table_name, location, rebuilt
-    (written by this run) and n_rows.
+    ``source_format`` is ``"lines"`` for a Parquet table of export lines
+    (source_file, line_number, line) or ``"files"`` for the raw delimited
+    export files themselves. Returns one row per layer table: layer,
+    table_name, location, rebuilt (written by this run) and n_rows.
     """
+    land = {"lines": land_raw_exports, "files": land_export_files}[source_format]
     paths = layer_paths(root)
-    rebuilt = {}
-    if refresh:
-        _stage("land", _reland, spark, source, paths[BRONZE])
-        rebuilt[BRONZE] = True
-    else:
-        rebuilt[BRONZE] = not is_complete(spark, paths[BRONZE])
-        _stage("land", land_raw_exports, spark, source, paths[BRONZE])
+    rebuilt = {BRONZE: refresh or not is_complete(spark, paths[BRONZE])}
+    _stage("land", land, spark, source, paths[BRONZE], force=refresh)
     bronze = read_landed(spark, paths[BRONZE])
     rebuilt[SILVER] = _stage("silver", build_silver, bronze, paths[SILVER], refresh)
     _stage("gold", publish_gold, spark, paths[SILVER], root)
@@ -112,10 +111,6 @@ def run_layered_refresh(
     return layer_report(spark, root, rebuilt)
 
 
-def _reland(spark, source, target):
-    return land_raw_exports(spark, source, target, force=True).count()
-
-
 def layer_report(spark: SparkSession, root: str, rebuilt: dict) -> DataFrame:
     """Location, rebuilt flag and row count of each layer table."""
     paths = layer_paths(root)

@@ -117,6 +117,60 @@ def land_raw_exports(
     return counts.withColumn("copied", F.lit(True))
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw export files as (source_file, line), one row per data line.
+
+    Files are read as splittable text with one column and no quoting (the
+    separator is a control character the exports never contain). The reader
+    drops the first line of each file even when a large file is split across
+    tasks, removes CR/LF line endings and skips blank lines; a header
+    repeated inside a file is kept as data.
+    """
+    return (
+        spark.read.schema("line string")
+        .option("sep", "\u0001")
+        .option("header", True)
+        .option("quote", "\u0000")
+        .option("escape", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxCharsPerColumn", -1)
+        .csv(path)
+        .select(F.col("_metadata.file_name").alias("source_file"), "line")
+    )
+
+
+def land_export_files(
+    spark: SparkSession, source: str, target: str, force: bool = False
+) -> DataFrame:
+    """Land raw export files (delimited text with a header line) once.
+
+    Like ``land_raw_exports`` for a table of lines, but straight from the
+    files: a map-only copy with no shuffle, headers removed, one folder per
+    source file. Returns one row per file with its landed lines and whether
+    this run copied them.
+    """
+    if not path_exists(spark, source):
+        raise FileNotFoundError(f"raw source not found: {source}")
+    if not force and is_complete(spark, target):
+        copied = False
+    else:
+        (
+            read_export_files(spark, source)
+            .select(F.col("line").alias("value"), "source_file")
+            .write.mode("overwrite")
+            .partitionBy("source_file")
+            .text(target)
+        )
+        copied = True
+    return (
+        read_landed_text(spark, target)
+        .groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("data_lines"))
+        .withColumn("copied", F.lit(copied))
+    )
+
+
 def preview_raw_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` raw lines in file then line order, unparsed.
 

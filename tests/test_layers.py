@@ -206,3 +206,24 @@ def test_register_keeps_an_existing_name(spark, golden_source, scratch):
     raw.register_bronze_table(spark, other, name)
     assert spark.table(name).count() == 8
     spark.catalog.dropTempView(name)
+
+
+def test_refresh_from_raw_files_matches_lines_table(spark, golden_source, scratch):
+    # The golden lines written as raw export files, with CRLF endings and a blank line.
+    files = os.path.join(scratch, "raw")
+    os.makedirs(files)
+    lines = [golden_line(*g) for g in GOLDEN]
+    for name, part in (("a.csv", lines[:5]), ("b.csv", [""] + lines[5:])):
+        with open(os.path.join(files, name), "w", newline="") as fh:
+            fh.write("\r\n".join([HEADER] + part) + "\r\n")
+    from_files = {r.table_name: r.n_rows for r in layers.run_layered_refresh(
+        spark, files, os.path.join(scratch, "r1"), source_format="files").collect()}
+    from_lines = {r.table_name: r.n_rows for r in layers.run_layered_refresh(
+        spark, golden_source, os.path.join(scratch, "r2")).collect()}
+    assert from_files == from_lines
+    a = sorted(map(tuple, layers.read_layer(spark, os.path.join(scratch, "r1"), layers.GOLD_AIRLINE).collect()), key=str)
+    b = sorted(map(tuple, layers.read_layer(spark, os.path.join(scratch, "r2"), layers.GOLD_AIRLINE).collect()), key=str)
+    assert a == b
+    landed = {r.source_file: (r.data_lines, r.copied)
+              for r in raw.land_export_files(spark, files, os.path.join(scratch, "r1", "bronze", "itineraries")).collect()}
+    assert landed == {"a.csv": (5, False), "b.csv": (3, False)}
