@@ -58,6 +58,17 @@ def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.format(_FORMAT[name]).load(path)
 
 
+def register_layers(spark: SparkSession, root: str, replace: bool = False) -> list:
+    """Make the five layer tables of ``root`` queryable by name in this session.
+
+    Existing names are kept unless ``replace`` is set. Returns the names.
+    """
+    for name in LAYER_TABLES:
+        if replace or not spark.catalog.tableExists(name):
+            read_layer(spark, root, name).createOrReplaceTempView(name)
+    return list(LAYER_TABLES)
+
+
 def gold_frames(silver: DataFrame, k: int = 100, accuracy: int = summaries.MEDIAN_ACCURACY):
     """The three gold summaries of a silver DataFrame, in their declared schemas."""
     return {

@@ -227,3 +227,17 @@ def test_refresh_from_raw_files_matches_lines_table(spark, golden_source, scratc
     landed = {r.source_file: (r.data_lines, r.copied)
               for r in raw.land_export_files(spark, files, os.path.join(scratch, "r1", "bronze", "itineraries")).collect()}
     assert landed == {"a.csv": (5, False), "b.csv": (3, False)}
+
+
+def test_layers_are_queryable_by_name(spark, golden_source, scratch):
+    root = os.path.join(scratch, "root")
+    layers.run_layered_refresh(spark, golden_source, root).collect()
+    layers.register_layers(spark, root, replace=True)
+    try:
+        top = spark.sql("SELECT starting_airport, destination_airport, frequency FROM gold_frequent_routes "
+                        "ORDER BY frequency DESC, starting_airport, destination_airport LIMIT 1").first()
+        assert tuple(top) == ("LGA", "LAX", 3)
+        assert spark.sql("SELECT count(*) FROM silver_itineraries").first()[0] == 8
+    finally:
+        for name in layers.LAYER_TABLES:
+            spark.catalog.dropTempView(name)
