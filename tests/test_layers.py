@@ -14,7 +14,7 @@ from aerofare.operators import summaries
 from aerofare.operators.refine import to_silver
 from aerofare.plans import layers
 from aerofare.sources import raw
-from aerofare.sources.tables import _fs_path
+from aerofare.sources.tables import hadoop_path
 
 HEADER = ",".join(schemas.BRONZE_NAMES)
 # Positions (0-based) of the fields the golden case fills in.
@@ -122,7 +122,7 @@ def test_interrupted_silver_is_rebuilt(spark, golden_source, scratch):
     paths = layers.layer_paths(root)
     raw.land_raw_exports(spark, golden_source, paths[layers.BRONZE]).collect()
     to_silver(layers.read_layer(spark, root, layers.BRONZE)).limit(2).write.orc(paths[layers.SILVER])
-    fs, marker = _fs_path(spark, paths[layers.SILVER] + "/_SUCCESS")
+    fs, marker = hadoop_path(spark, paths[layers.SILVER] + "/_SUCCESS")
     fs.delete(marker, False)
     report = {r.table_name: r for r in layers.run_layered_refresh(spark, golden_source, root).collect()}
     assert not report["bronze_itineraries"].rebuilt
