@@ -60,25 +60,38 @@ FROM h
 
 
 def file_line_reconciliation(lines: DataFrame) -> DataFrame:
-    """Per file: lines, blanks, data rows, repeated data lines and bronze rows."""
-    clean = _clean()
-    data = is_data_line()
-    return (
-        lines.groupBy("source_file")
-        .agg(
-            F.count(one()).alias("n_lines"),
-            count_where(clean == "").alias("n_blank"),
-            F.count_distinct(F.when(data, clean)).alias("n_distinct"),
-            count_where(data).alias("n_bronze_rows"),
-        )
-        .select(
-            "source_file",
-            "n_lines",
-            "n_blank",
-            (F.col("n_lines") - 1 - F.col("n_blank")).alias("n_data"),
-            (F.col("n_lines") - 1 - F.col("n_blank") - F.col("n_distinct")).alias("n_duplicate_lines"),
-            "n_bronze_rows",
-        )
+    """Per file: lines, blanks, data rows, repeated data lines and bronze rows.
+
+    Repeated lines are found by hash: only (file, 64-bit line hash) pairs are
+    shuffled, and the few lines behind a repeated hash are grouped exactly by
+    their text, so whole lines are not shuffled to count distinct texts.
+    """
+    base = lines.select("source_file", _clean().alias("text"), is_data_line().alias("is_data"))
+    per_file = base.groupBy("source_file").agg(
+        F.count(one()).alias("n_lines"),
+        count_where(F.col("text") == "").alias("n_blank"),
+        count_where(F.col("is_data")).alias("n_bronze_rows"),
+    )
+    data = base.where(F.col("is_data")).select("source_file", "text", F.xxhash64("text").alias("_h"))
+    repeated = (
+        data.groupBy("source_file", "_h").agg(F.count(one()).alias("_n")).where(F.col("_n") >= 2)
+    )
+    extra = (
+        data.join(repeated.select("source_file", "_h"), ["source_file", "_h"], "left_semi")
+        .groupBy("source_file", "text")
+        .agg(F.count(one()).alias("_c"))
+        .groupBy("source_file")
+        .agg(F.sum(F.col("_c") - 1).alias("_extra"))
+    )
+    n_data = F.col("n_lines") - 1 - F.col("n_blank")
+    n_distinct = F.col("n_bronze_rows") - F.coalesce(F.col("_extra"), F.lit(0))
+    return per_file.join(extra, "source_file", "left").select(
+        "source_file",
+        "n_lines",
+        "n_blank",
+        n_data.alias("n_data"),
+        (n_data - n_distinct).cast("bigint").alias("n_duplicate_lines"),
+        "n_bronze_rows",
     )
 
 
