@@ -177,16 +177,19 @@ FROM a WHERE o <> d GROUP BY 1, 2
 def airport_hub_rank(
     itineraries: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_iterations: int = 500,
+    tolerance: float = 1e-13,
+    max_iterations: int = 1000,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank of airports over segment edges weighted by occurrences.
 
     Mass from airports without outgoing edges is spread evenly over all
-    airports (a scalar subquery over the current scores). The scores are
-    iterated as DataFrame joins, each step checkpointed, until the summed
-    absolute change over ``check_every`` steps is below ``tolerance``.
+    airports. That fixed point is proportional to the fixed point of
+    x = (1 - d)/N + d * P x, which drops the dangling mass instead of spreading
+    it, so each step is a single join over the previous scores with no
+    global sum. Steps run ``check_every`` at a time between checkpoints until
+    the summed absolute change of a block is below ``tolerance``; the scores
+    are normalized to sum 1 at the end.
     """
     spark = itineraries.sparkSession
     weights = segment_edges(itineraries).groupBy("src", "dst").agg(F.count(one()).alias("w"))
@@ -202,43 +205,35 @@ def airport_hub_rank(
     links = _checkpoint(
         weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     )
-    has_out = out.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
-    nodes = _checkpoint(
-        nodes.join(has_out, "node", "left")
-        .select("node", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))
-    )
     base = (1.0 - damping) / count
-    rank = _checkpoint(nodes.select("node", "dangling", F.lit(1.0 / count).alias("r")))
+    x = _checkpoint(nodes.select("node", F.lit(1.0 / count).alias("x")))
 
-    def step(r):
-        # r is checkpointed, so using it twice keeps the plan small.
-        mass = r.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
+    def step(scores):
         inflow = (
-            links.join(r.select(F.col("node").alias("src"), "r"), "src")
+            links.join(scores.select(F.col("node").alias("src"), "x"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("r") * F.col("p")).alias("inflow"))
+            .agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
         )
-        spread = mass / F.lit(count)
-        return r.select("node", "dangling").join(inflow, "node", "left").select(
-            "node", "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + spread))
-            .alias("r"),
+        return nodes.join(inflow, "node", "left").select(
+            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
         )
 
     done = 0
     while done < max_iterations:
-        previous = rank
+        previous = x
         for _ in range(check_every):
-            rank = _checkpoint(step(rank))
+            x = step(x)
+        x = _checkpoint(x)
         done += check_every
         delta = (
-            rank.join(previous.select("node", F.col("r").alias("old")), "node")
-            .agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("d"))
+            x.join(previous.select("node", F.col("x").alias("old")), "node")
+            .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("d"))
             .first()["d"]
         )
         if delta is not None and delta < tolerance:
             break
-    ordered = rank.select(F.col("node").alias("airport_code"), F.col("r").alias("score"))
+    total = x.agg(F.sum("x")).scalar()
+    ordered = x.select(F.col("node").alias("airport_code"), (F.col("x") / total).alias("score"))
     return ordered.withColumn(
         "rank",
         F.row_number().over(Window.orderBy(F.desc("score"), F.asc("airport_code"))).cast("int"),
