@@ -186,12 +186,14 @@ def _drop_alert_fn(ratio):
         rows = rows[rows["total_fare"].notna()]
         if state.exists:
             legs, fares, ids, seen = state.get
-            known = pd.DataFrame({"leg_id": legs, "last_fare": fares, "last_id": ids, "seen": seen})
+            known = pd.DataFrame({"leg_id": legs, "last_fare": fares,
+                                  "last_id": pd.array(ids, dtype="Int64"), "seen": seen})
         else:
             known = pd.DataFrame({"leg_id": pd.Series(dtype=object), "last_fare": pd.Series(dtype="float64"),
-                                  "last_id": pd.Series(dtype="int64"), "seen": pd.Series(dtype="int64")})
+                                  "last_id": pd.Series(dtype="Int64"), "seen": pd.Series(dtype="int64")})
         if not rows.empty:
-            rows = rows.assign(fare=rows["total_fare"].astype("float64")).sort_values(
+            rows = rows.assign(fare=rows["total_fare"].astype("float64"),
+                               quote_id=rows["quote_id"].astype("Int64")).sort_values(
                 ["leg_id", "_arrival_us", "quote_id"], kind="stable")
             by_leg = rows.groupby("leg_id", sort=False, dropna=False)
             rows["prev_fare"] = by_leg["fare"].shift(1)
@@ -212,7 +214,7 @@ def _drop_alert_fn(ratio):
                 })
             last = by_leg.tail(1)
             latest = pd.DataFrame({"leg_id": last["leg_id"].to_numpy(), "last_fare": last["fare"].to_numpy(),
-                                   "last_id": last["quote_id"].astype("int64").to_numpy(),
+                                   "last_id": last["quote_id"].astype("Int64").array,
                                    "seen": last["_arrival_us"].astype("int64").to_numpy()})
             known = pd.concat([known[~known["leg_id"].isin(latest["leg_id"])], latest], ignore_index=True)
         watermark_us = state.getCurrentWatermarkMs() * 1000
