@@ -13,7 +13,7 @@ from aerofare.functions.dates import parse_date
 from aerofare.functions.decode import NULL_MARKER, decode_field, strip_cr
 from aerofare.operators.common import count_where, one, table_job
 from aerofare.plans.storage import replace
-from aerofare.sources.raw import FIELD_SEP, decode_text, is_data_line
+from aerofare.sources.raw import FIELD_SEP, decode_lines, decode_text, is_data_line
 from aerofare.sources.tables import read_table, work_folder
 
 
@@ -346,27 +346,40 @@ exact_duplicate_rows_job = table_job(exact_duplicate_rows)
 def quarantine_bad_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw export lines into a quarantine table and accepted bronze rows.
 
-    Lines are classified once and written partitioned by outcome; the
-    quarantine table, the accepted bronze rows and the two counts are then
-    built from those partitions. (Filtering on the reason directly would let
-    the optimizer copy the whole classification into the scan's filter.)
-    The quarantine table is returned, read back from storage.
+    Each data line is classified once, and the result is written partitioned
+    by outcome: keys only for accepted lines, the text and reason for
+    quarantined ones. (Filtering on the reason directly would let the
+    optimizer copy the whole classification into the scan's filter.)
+    Accepted bronze rows are the data lines without a quarantine entry, an
+    anti-join against the small quarantine set. The quarantine table, the
+    bronze rows and the two counts are written to a new folder; the
+    quarantine table is returned, read back from storage.
     """
     lines = read_table(spark, folder, "itinerary_lines")
     root = work_folder(spark, "quarantine")
-    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    classify_lines(lines).withColumn("outcome", outcome).write.mode("overwrite").partitionBy(
-        "outcome"
-    ).parquet(f"{root}/classified")
+    bad = F.col("reason").isNotNull()
+    (
+        classify_lines(lines)
+        .select(
+            "source_file", "line_number", "reason",
+            F.when(bad, F.col("text")).alias("line"),
+            F.when(bad, F.lit("quarantined")).otherwise(F.lit("accepted")).alias("outcome"),
+        )
+        .write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/classified")
+    )
     classified = spark.read.parquet(f"{root}/classified")
     quarantined = classified.where(F.col("outcome") == "quarantined").select(
-        "source_file", "line_number", "reason", F.col("text").alias("line")
+        "source_file", "line_number", "reason", "line"
     )
     replace(quarantined, f"{root}/quarantine")
-    replace(decode_text(classified.where(F.col("outcome") == "accepted"), "text"), f"{root}/bronze")
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    accepted = lines.where(is_data_line()).join(
+        quarantine.select("source_file", "line_number"), ["source_file", "line_number"], "left_anti"
+    )
+    replace(decode_lines(accepted, "line"), f"{root}/bronze")
     counts = classified.groupBy().agg(
         count_where(F.col("outcome") == "accepted").alias("n_accepted"),
         count_where(F.col("outcome") == "quarantined").alias("n_quarantined"),
     )
     replace(counts, f"{root}/counts")
-    return spark.read.parquet(f"{root}/quarantine")
+    return quarantine
