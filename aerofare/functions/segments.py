@@ -22,8 +22,11 @@ def first_piece(field: Column) -> Column:
 
 
 def piece_count(field: Column) -> Column:
-    """Number of segment values in a field; NULL for NULL."""
-    return F.size(pieces(field))
+    """Number of segment values in a field; NULL for NULL.
+
+    Explicit, because ``size`` of NULL is -1 when ANSI mode is off.
+    """
+    return F.when(field.isNotNull(), F.size(pieces(field)))
 
 
 def duration_minutes(text: Column) -> Column:

@@ -60,3 +60,16 @@ def test_duration_minutes_forms(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(duration_minutes(F.col("t"))).collect()]
     assert got == [330, 420, 45, 1560, None, None, None, None, None, 1560]
+
+
+def test_segment_count_is_null_for_null_field_without_ansi(spark):
+    from aerofare.functions.segments import piece_count
+
+    df = spark.createDataFrame([("A||B",), (None,), ("",)], "f string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert [r[0] for r in df.select(piece_count(F.col("f"))).collect()] == [2, None, 1]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
