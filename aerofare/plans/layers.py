@@ -18,7 +18,7 @@ from aerofare import schemas
 from aerofare.operators import summaries
 from aerofare.operators.refine import to_silver
 from aerofare.plans.storage import conform, replace, write_once
-from aerofare.sources.raw import land_export_files, land_raw_exports, read_landed
+from aerofare.sources.raw import land_export_files, land_raw_exports, landed_row_count, read_landed
 from aerofare.sources.tables import is_complete
 
 log = logging.getLogger(__name__)
@@ -125,10 +125,15 @@ def run_layered_refresh(
 def layer_report(spark: SparkSession, root: str, rebuilt: dict) -> DataFrame:
     """Location, rebuilt flag and row count of each layer table."""
     paths = layer_paths(root)
+    observed = landed_row_count(spark, paths[BRONZE])
     parts = []
     for name in LAYER_TABLES:
+        if name == BRONZE and observed is not None:
+            counted = spark.range(1).select(F.lit(observed).cast("bigint").alias("n_rows"))
+        else:
+            counted = read_layer(spark, root, name).agg(F.count(F.lit(1)).alias("n_rows"))
         parts.append(
-            read_layer(spark, root, name).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            counted.select(
                 F.lit(_LAYER_OF.get(name, "gold")).alias("layer"),
                 F.lit(name).alias("table_name"),
                 F.lit(paths[name]).alias("location"),

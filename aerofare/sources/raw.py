@@ -6,7 +6,7 @@ so quotes are ordinary characters, an empty field stays distinguishable from
 the NULL marker, and a malformed field can only turn into NULL.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from aerofare import schemas
 from aerofare.functions.decode import decode_field, strip_cr
@@ -104,17 +104,50 @@ def land_raw_exports(
     if not force and is_complete(spark, target):
         return counts.withColumn("copied", F.lit(False))
 
-    (
+    landed = (
         lines.where(F.col("line_number") > 1)
         .select("source_file", "line_number", strip_cr(F.col("line")).alias("value"))
         .repartitionByRange("source_file", "line_number")
         .sortWithinPartitions("source_file", "line_number")
         .select("value", "source_file")
+    )
+    _write_landed(spark, landed, target)
+    return counts.withColumn("copied", F.lit(True))
+
+
+# Row counts of a landing, kept beside the landed files (hidden from readers).
+STATS_FOLDER = "_landing_stats"
+
+
+def _write_landed(spark: SparkSession, landed: DataFrame, target: str) -> None:
+    """Write landed lines, counting them on the way through the write.
+
+    The counts are observed during the write itself, so reporting the bronze
+    row count later needs no second scan of the landed text.
+    """
+    stats = Observation("landing")
+    (
+        landed.observe(
+            stats,
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(F.col("value") != "", F.lit(1))).alias("rows"),
+        )
         .write.mode("overwrite")
         .partitionBy("source_file")
         .text(target)
     )
-    return counts.withColumn("copied", F.lit(True))
+    values = stats.get
+    spark.createDataFrame(
+        [(int(values["lines"]), int(values["rows"]))], "lines bigint, rows bigint"
+    ).write.mode("overwrite").json(f"{target}/{STATS_FOLDER}")
+
+
+def landed_row_count(spark: SparkSession, target: str):
+    """Bronze rows of a landing as observed when it was written, or None."""
+    if not path_exists(spark, f"{target}/{STATS_FOLDER}/_SUCCESS"):
+        return None
+    row = spark.read.schema("lines bigint, rows bigint").json(f"{target}/{STATS_FOLDER}").first()
+    return None if row is None else row["rows"]
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -155,13 +188,8 @@ def land_export_files(
     if not force and is_complete(spark, target):
         copied = False
     else:
-        (
-            read_export_files(spark, source)
-            .select(F.col("line").alias("value"), "source_file")
-            .write.mode("overwrite")
-            .partitionBy("source_file")
-            .text(target)
-        )
+        landed = read_export_files(spark, source).select(F.col("line").alias("value"), "source_file")
+        _write_landed(spark, landed, target)
         copied = True
     return (
         read_landed_text(spark, target)
