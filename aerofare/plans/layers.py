@@ -47,7 +47,7 @@ class StageFailed(RuntimeError):
 
 def layer_paths(root: str) -> dict:
     """Folder of each layer table under ``root``."""
-    return {name: f"{root.rstrip('/')}/{sub}" for name, sub in _SUBPATH.items()}
+    return {name: f"{str(root).rstrip('/')}/{sub}" for name, sub in _SUBPATH.items()}
 
 
 def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -33,7 +33,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True if ``path`` holds a finished write, marked by ``_SUCCESS``."""
-    return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    return path_exists(spark, f"{str(path).rstrip('/')}/{SUCCESS_MARKER}")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -54,7 +54,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
         root = tempfile.mkdtemp(prefix="aerofare-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/aerofare/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{str(root).rstrip('/')}/aerofare/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
