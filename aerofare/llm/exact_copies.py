@@ -10,14 +10,18 @@ share a digest are never merged.
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aerofare.llm.stage import Stage, released_shuffles
+from aerofare.llm.stage import RELEASED_SHUFFLES, Stage, session_settings
 from aerofare.sources.tables import read_table
 
 # Deleted before comparing: space, tab, newline, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk; without room set aside for logs, many small stores take little of it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 # Rows of one group compared by one task with a copy of the kept text.
 _ROWS_PER_COPY = 2_000
@@ -55,7 +59,7 @@ class CopyFinder:
             F.expr("uuid()").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
             F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
             self.digest(normalised(F.col("text"))).alias("digest"), F.struct(docs.columns).alias("doc"))
-        with released_shuffles(self.spark):
+        with session_settings(self.spark, RELEASED_SHUFFLES):
             rows.write.mode("append").parquet(self.content_path)
         self.schema = rows.schema
         self._update()
@@ -68,13 +72,9 @@ class CopyFinder:
         def publish(batch: DataFrame, number: int) -> None:
             batch.write.mode("overwrite").parquet(f"{self.stage.folder}/groups/batch={number}")
 
-        before = self.spark.conf.get(_STATE_STORE)
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with session_settings(self.spark, _STATE_SETTINGS):
             (groups.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
              .option("checkpointLocation", f"{self.stage.folder}/state").start().awaitTermination())
-        finally:
-            self.spark.conf.set(_STATE_STORE, before)
 
     def content(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.content_path)

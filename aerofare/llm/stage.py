@@ -7,7 +7,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from aerofare.sources.tables import hadoop_path, work_folder
 
-_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark deletes a finished write's shuffle files at once instead of waiting for garbage collection.
+RELEASED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Stage:
@@ -24,7 +25,7 @@ class Stage:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and read it back; its shuffle files are released at once."""
         path = f"{self.folder}/{name}"
-        with released_shuffles(self.spark):
+        with session_settings(self.spark, RELEASED_SHUFFLES):
             df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -36,17 +37,19 @@ class Stage:
 
 
 @contextmanager
-def released_shuffles(spark: SparkSession):
-    """Let Spark delete a finished write's shuffle files instead of waiting for garbage collection."""
-    before = spark.conf.get(_RELEASE, None)
-    spark.conf.set(_RELEASE, "true")
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply settings of the session for a while, then restore what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_RELEASE)
-        else:
-            spark.conf.set(_RELEASE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def widened(df: DataFrame, **kinds: str) -> StructType:
