@@ -120,8 +120,8 @@ def _suspects(texts: pa.Table, answers: pa.Table) -> pa.Table:
     every, ends = shingle_sets(*text_bytes(texts.column("text")))
     keys, counts = received(answers)
     at = find(keys, every)
-    # Rarest first: the count leads, and the hash decides between equals.
-    ordered = np.where(at >= 0, (counts[at].astype(np.uint64) << np.uint64(56) if len(keys) else np.uint64(0))
+    # Rarest first: the count leads, and the hash decides between equals. Up to 127 the numbers stay positive.
+    ordered = np.where(at >= 0, (np.minimum(counts, 127)[at].astype(np.uint64) << np.uint64(56) if len(keys) else np.uint64(0))
                        | (every >> np.uint64(8)), np.uint64(0))
     names, shingles = [], []
     for low, high in zip(ends[:-1].tolist(), ends[1:].tolist()):

@@ -56,6 +56,13 @@ def test_groups_match_brute_force(spark, monkeypatch, size):
     assert found == expected(given)
 
 
+def test_very_common_shingles(spark):
+    """Shingles of hundreds of documents still come in one order."""
+    given = [(k, f"a b c d e f g h i j k l m n o p q r s t u v w x y z {k} {k}") for k in range(300)]
+    found = near_texts(spark.createDataFrame(given, "doc_id long, text string")).collect()
+    assert {(r.n_shingles, r.component_id) for r in found} == {(24, 0)}
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 1), (2, "a b c d e f", 2), (None, "a b c d e f", 3), (2, "z", 4)],
                                  "doc_id long, text string, component int")
