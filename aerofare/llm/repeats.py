@@ -10,15 +10,17 @@ strings that may be equal:
 2. The others send the stretch of text around them to the shard of the anchor's
    hash, once for each shard of documents. So all copies of a string meet, and
    no shard of documents has to be compared with every other.
-3. There, stretches are cut into blocks with a suffix array each. Suffixes next
-   to each other that share 50 bytes are the copies of one string; blocks are
-   merged by binary search for each other's strings.
+3. There, equal stretches become one. Where different stretches have an anchor in
+   common, they are put into blocks with a suffix array each. Suffixes next to
+   each other that share 50 bytes are the copies of one string; blocks are merged
+   by binary search for each other's strings.
 4. The answers go back, and each document drops the bytes they cover.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerofare.llm.shared_keys import (
@@ -41,9 +43,12 @@ ANCHOR = 24
 # Anchors that one string may have, and so the most strings in a row that share one.
 ANCHORS = LENGTH - ANCHOR + 1
 STRETCH = LENGTH + ANCHORS - 1
+# A stretch as one row: its anchor's hash, its bytes with zeros after them, the number of its strings.
+KEY = 8
+ROW = KEY + STRETCH + 1
 
 # Bytes with one suffix array.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _SLICE = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
@@ -64,14 +69,27 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
     return mix(hashes[:-8] * np.uint64(eight_step) + eight[16:])
 
 
+def _slices(offsets: np.ndarray):
+    """Cut texts into whole documents of up to a slice's size, and longer documents from their start on."""
+    low = 0
+    while low < offsets[-1]:
+        high = int(offsets[np.searchsorted(offsets, low + _SLICE, "right") - 1])
+        high = high if high > low else low + _SLICE
+        yield low, high
+        low = high
+
+
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, start of the first, number) of each run of 50-byte strings with a common anchor.
 
-    No string crosses the end of a document.
+    No string crosses the end of a document. A document's runs don't depend on
+    the documents around it.
     """
     found = []
-    for low in range(0, len(data) - LENGTH + 1, _SLICE):
-        part = data[low:low + _SLICE + LENGTH - 1]
+    for low, high in _slices(offsets):
+        part = data[low:high + LENGTH - 1]
+        if len(part) < LENGTH:
+            continue
         hashes = anchor_hashes(part)
         # The leftmost of equal hashes, by the place in the low bits.
         least = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
@@ -88,7 +106,8 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         counts = np.diff(starts, append=len(anchor))
         inside = anchor[starts] >= 0
         starts, counts = starts[inside], counts[inside]
-        found.append((hashes[anchor[starts]], starts + low, counts))
+        # Least hashes are small ones, so they are spread again.
+        found.append((mix(hashes[anchor[starts]]), starts + low, counts))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -112,8 +131,7 @@ def _send_anchors(parts: int):
 class _Stretches:
     """The stretches of a shard of documents whose anchors occur in other documents too.
 
-    Equal stretches count once, for the smallest document that has them. A
-    stretch is a row of its bytes, zeros, and at the end the number of its strings.
+    Equal stretches count once, for the smallest document that has them.
     """
 
     def __init__(self, texts: pa.Table, answers: pa.Table, parts: int):
@@ -124,11 +142,12 @@ class _Stretches:
         anchors, self.starts, self.counts = anchors[known], starts[known], counts[known]
         self.docs = ids[np.searchsorted(self.offsets, self.starts, "right") - 1] if len(self.starts) else self.starts
         padded = np.concatenate([self.data, np.zeros(STRETCH, np.uint8)])
-        rows = np.zeros((len(self.starts), STRETCH + 1), np.uint8)
-        for k in range(STRETCH):
-            rows[:, k] = np.where(k < LENGTH - 1 + self.counts, padded[self.starts + k], 0)
-        rows[:, STRETCH] = self.counts
-        self.rows, first, self.which = np.unique(rows.view(f"S{STRETCH + 1}").ravel(), return_index=True, return_inverse=True)
+        rows = np.empty((len(self.starts), ROW), np.uint8)
+        rows[:, :KEY] = anchors.astype(">u8").view(np.uint8).reshape(-1, KEY)
+        rows[:, KEY:-1] = sliding_window_view(padded, STRETCH)[self.starts]
+        rows[:, KEY:-1] *= np.arange(STRETCH) < LENGTH - 1 + self.counts[:, None]
+        rows[:, -1] = self.counts
+        self.rows, first, self.which = np.unique(rows.view(f"S{ROW}").ravel(), return_index=True, return_inverse=True)
         self.least = np.full(len(self.rows), 2**63 - 1)
         np.minimum.at(self.least, self.which, self.docs)
         part = key_part(anchors[first], parts)
@@ -153,16 +172,19 @@ def _send_stretches(parts: int):
 def first_documents(stretches: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """The smallest document that holds each string of each stretch: one row per stretch.
 
-    ``stretches`` are distinct rows as ``_Stretches`` makes them, ``docs`` the
-    smallest document of each. Places beyond a stretch's strings hold no answer.
+    ``stretches`` are distinct rows in ascending order, ``docs`` the smallest
+    document of each. Places beyond a stretch's strings hold no answer.
     """
-    out = np.full((len(stretches), ANCHORS), 2**63 - 1)
+    out = np.repeat(docs[:, None], ANCHORS, 1)
+    keys = np.ascontiguousarray(stretches[:, :KEY]).view(np.uint64).ravel()
+    same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
+    several = np.flatnonzero(same[1:] | same[:-1])
     merged, least, waiting = np.empty(0, f"S{LENGTH}"), np.empty(0, np.int64), []
     size = max(1, BLOCK_BYTES // STRETCH)
-    for low in range(0, len(stretches), size):
-        block = stretches[low:low + size]
-        text = np.ascontiguousarray(block[:, :STRETCH]).ravel()
-        counts = block[:, STRETCH].astype(np.int64)
+    for low in range(0, len(several), size):
+        rows = several[low:low + size]
+        text = stretches[rows, KEY:-1].ravel()
+        counts = stretches[rows, -1].astype(np.int64)
         order = suffix_array(text)
         group = np.cumsum(common_prefixes(text, order, LENGTH) < LENGTH) - 1
         row, place = order // STRETCH, order % STRETCH
@@ -170,10 +192,10 @@ def first_documents(stretches: np.ndarray, docs: np.ndarray) -> np.ndarray:
         row, place, group = row[own], place[own], group[own]
         begins = np.concatenate([[True], group[1:] != group[:-1]])
         group = np.cumsum(begins) - 1
-        first = np.minimum.reduceat(docs[low:low + size][row], np.flatnonzero(begins))
+        first = np.minimum.reduceat(docs[rows][row], np.flatnonzero(begins))
         at = row[begins] * STRETCH + place[begins]
-        strings = text[at[:, None] + np.arange(LENGTH)].view(f"S{LENGTH}").ravel()
-        waiting.append((low + row, place, group, strings))
+        strings = sliding_window_view(text, LENGTH)[at].view(f"S{LENGTH}").ravel()
+        waiting.append((rows[row], place, group, strings))
         # Binary search for this block's strings among those of the blocks before.
         here = np.searchsorted(merged, strings)
         known = np.zeros(len(strings), bool)
@@ -190,16 +212,16 @@ def first_documents(stretches: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _answer_stretches(table: pa.Table) -> pa.Table:
     """For each stretch, one bit per string: whether a smaller document than the stretch's own has it."""
     packed = table.column("keys").to_pylist()
-    rows = np.frombuffer(b"".join(packed), f"S{STRETCH + 1}")
+    rows = np.frombuffer(b"".join(packed), f"S{ROW}")
     docs = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)
     distinct, which = np.unique(rows, return_inverse=True)
     least = np.full(len(distinct), 2**63 - 1)
     np.minimum.at(least, which, docs)
-    first = first_documents(distinct.view(np.uint8).reshape(-1, STRETCH + 1), least)
+    first = first_documents(distinct.view(np.uint8).reshape(-1, ROW), least)
     bits = np.zeros(len(rows), np.uint32)
     for k in range(ANCHORS):
         bits |= (first[which, k] < docs).astype(np.uint32) << np.uint32(k)
-    ends = np.cumsum([len(p) // (STRETCH + 1) for p in packed])
+    ends = np.cumsum([len(p) // ROW for p in packed])
     return pa.table({"part": table.column("part"), "shard": table.column("shard"), "keys": pa.nulls(len(packed), pa.binary()),
                      "counts": pa.array([b.tobytes() for b in np.split(bits, ends[:-1])], pa.binary())})
 

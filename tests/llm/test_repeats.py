@@ -69,12 +69,28 @@ def test_removal_matches_brute_force(spark, monkeypatch, shard, block):
     assert {r.doc_id: (bytes(r.kept), [tuple(s) for s in r.removed]) for r in left} == expected(given)
 
 
+def test_runs_do_not_depend_on_neighbours(monkeypatch):
+    monkeypatch.setattr(repeats, "_SLICE", 300)
+    draw = np.random.default_rng(3)
+    docs = [draw.integers(97, 100, n).astype(np.uint8) for n in (20, 700, 90, 299, 301, 50, 1300, 49)]
+
+    def by_document(order):
+        offsets = np.concatenate([[0], np.cumsum([len(docs[k]) for k in order])])
+        anchors, starts, counts = repeats.runs(np.concatenate([docs[k] for k in order]), offsets)
+        at = np.searchsorted(offsets, starts, "right") - 1
+        return sorted(zip(np.array(order)[at].tolist(), (starts - offsets[at]).tolist(), counts.tolist(), anchors.tolist()))
+
+    found = by_document(range(8))
+    assert found == by_document([6, 1, 7, 4, 0, 3, 5, 2])
+    assert sum(r[2] for r in found) == sum(max(0, len(d) - 49) for d in docs)
+
+
 def test_blocks_merge_by_binary_search(monkeypatch):
     """One stretch per block: every string must still find its copies in other blocks."""
     text = np.frombuffer(b"abcdefghij" * 13, np.uint8)
-    rows = np.zeros((20, repeats.STRETCH + 1), np.uint8)
+    rows = np.zeros((20, repeats.ROW), np.uint8)
     for k in range(20):
-        rows[k, :60], rows[k, -1] = text[k:k + 60], 11
+        rows[k, repeats.KEY:][:60], rows[k, -1] = text[k:k + 60], 11
     docs = np.arange(20)[::-1] + 5
     whole = repeats.first_documents(rows, docs)
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 1)
