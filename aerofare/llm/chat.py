@@ -93,25 +93,24 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         nodes.join(known.withColumn("up", F.col("parent")), "parent", "left")
         .select("node", "up", F.lit(1).cast("long").alias("length"), F.col("score").alias("total")), "reach-0")
     count, jumps = nodes.count(), []
-    while not step.where("up is not null").isEmpty():
-        if 2**len(jumps) > count:
-            # Only circles still lead on.
-            break
-        jumps.append(step)
-        above = step.select(F.col("node").alias("up"), F.col("up").alias("next"),
-                            F.col("length").alias("more"), F.col("total").alias("gain"))
+    # Messages that have reached their root are done and only looked up from then on.
+    done, going = step.where("up is null"), step.where("up is not null")
+    while not going.isEmpty() and 2**len(jumps) <= count:  # beyond that only circles lead on
+        jumps.append(going)
+        above = done.unionByName(going).select(F.col("node").alias("up"), F.col("up").alias("next"),
+                                               F.col("length").alias("more"), F.col("total").alias("gain"))
         step = stage.keep(
-            step.join(above, "up", "left")
-            .select("node", F.col("next").alias("up"), (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
-                    (F.col("total") + F.coalesce("gain", F.lit(0.0))).alias("total")), f"reach-{len(jumps)}")
-    leaves = (step.where("up is null").join(nodes.select(F.col("parent").alias("node")), "node", "left_anti")
+            going.join(above, "up").select("node", F.col("next").alias("up"), (F.col("length") + F.col("more")).alias("length"),
+                                           (F.col("total") + F.col("gain")).alias("total")), f"reach-{len(jumps)}")
+        done, going = done.unionByName(step.where("up is null")), step.where("up is not null")
+    leaves = (done.join(nodes.select(F.col("parent").alias("node")), "node", "left_anti")
               .join(messages.select("node", "tree"), "node"))
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("length")), "node")
     paths = (leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
              .select("branch", "node", F.col("length").alias("place")))
     # Each chosen leaf reaches every message above it by one sum of powers of two.
     for k in reversed(range(len(jumps))):
-        up = jumps[k].where("up is not null").select("node", "up")
+        up = jumps[k].select("node", "up")
         above = paths.join(up, "node").select("branch", F.col("up").alias("node"), (F.col("place") - 2**k).alias("place"))
         paths = stage.keep(paths.unionByName(above), f"paths-{k}")
     return paths.join(messages.select("tree", "node", "role", "text"), "node").drop("node")
