@@ -288,10 +288,13 @@ def near_texts(docs: DataFrame) -> DataFrame:
              .withColumn("task", F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("component"), F.lit(spread)))
                          .otherwise(F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other")))))
     links = tasks.groupBy("task").applyInArrow(_link_groups, "a long, b long")
-    groups = components(links, stage, "groups").select(F.col("node").alias("first"), "component")
-    return (sets.join(first, "name", "left").withColumn("first", F.coalesce("first", "doc_id"))
-            .join(groups, "first", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
+    groups = components(links, stage, "linked").select(F.col("node").alias("first"), "component")
+    found = (sets.join(first, "name", "left").withColumn("first", F.coalesce("first", "doc_id"))
+             .join(groups, "first", "left")
+             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
+    found = stage.keep(found, "groups")
+    stage.drop("sets", "equal", "single", "grouped")
+    return found
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
