@@ -131,11 +131,14 @@ def stratified_sample_by_route(
     """Each row kept independently with probability ``fraction``, for every route.
 
     The same probability in every route makes the sample stratified by route
-    in expectation; the draw is reproducible for the same seed and input.
+    in expectation. A row is drawn by its place in its file, so the same seed and
+    files give the same sample however they are split. ``itineraries`` must
+    come straight from files.
     """
-    return itineraries.select(
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return itineraries.where(F.pmod(place, F.lit(1_000_000)) < fraction * 1_000_000).select(
         "legId", "searchDate", "startingAirport", "destinationAirport", "totalFare"
-    ).sample(withReplacement=False, fraction=fraction, seed=seed)
+    )
 
 
 def interpolated_histogram_median(itineraries: DataFrame, bins: int = 10000) -> DataFrame:

@@ -72,6 +72,8 @@ def route_network_components(itineraries: DataFrame, max_rounds: int = 1000) ->
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(one()).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("airport_code"),
@@ -230,8 +232,10 @@ def airport_hub_rank(
             .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("d"))
             .first()["d"]
         )
-        if delta is not None and delta < tolerance:
+        if delta is None or delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {done} iterations")
     total = x.agg(F.sum("x")).scalar()
     ordered = x.select(F.col("node").alias("airport_code"), (F.col("x") / total).alias("score"))
     return ordered.withColumn(

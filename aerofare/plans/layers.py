@@ -115,7 +115,8 @@ def run_layered_refresh(
     rebuilt = {BRONZE: refresh or not is_complete(spark, paths[BRONZE])}
     _stage("land", land, spark, source, paths[BRONZE], force=refresh)
     bronze = read_landed(spark, paths[BRONZE])
-    rebuilt[SILVER] = _stage("silver", build_silver, bronze, paths[SILVER], refresh)
+    # Silver made from an earlier bronze layer must not outlive it.
+    rebuilt[SILVER] = _stage("silver", build_silver, bronze, paths[SILVER], rebuilt[BRONZE])
     _stage("gold", publish_gold, spark, paths[SILVER], root)
     for name in (GOLD_AIRLINE, GOLD_ROUTES, GOLD_MONTH):
         rebuilt[name] = True

@@ -98,3 +98,14 @@ def test_interpolated_median_of_three_values(spark):
     df = spark.createDataFrame([("2022-04-01", 10.0), ("2022-04-02", 20.0), ("2022-04-03", 30.0)],
                                "flightDate string, totalFare float")
     assert approx.interpolated_histogram_median(df).first().median_price == 15.0
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf01):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    samples = []
+    for size in ("128m", "32k"):
+        spark.conf.set(setting, size)
+        samples.append(sorted(map(str, approx.stratified_sample_by_route_job(spark, sf01).collect())))
+    spark.conf.set(setting, before)
+    assert samples[0] == samples[1]

@@ -129,6 +129,19 @@ def test_interrupted_silver_is_rebuilt(spark, golden_source, scratch):
     assert report["silver_itineraries"].rebuilt and report["silver_itineraries"].n_rows == 8
 
 
+def test_silver_follows_a_rebuilt_bronze(spark, golden_source, scratch):
+    root = os.path.join(scratch, "root")
+    paths = layers.layer_paths(root)
+    few = spark.read.parquet(golden_source).where("line_number <= 3")
+    few.write.parquet(os.path.join(scratch, "few.parquet"))
+    layers.run_layered_refresh(spark, os.path.join(scratch, "few.parquet"), root).collect()
+    fs, marker = hadoop_path(spark, paths[layers.BRONZE] + "/_SUCCESS")
+    fs.delete(marker, False)
+    report = {r.table_name: r for r in layers.run_layered_refresh(spark, golden_source, root).collect()}
+    assert report["silver_itineraries"].rebuilt
+    assert report["silver_itineraries"].n_rows == report["bronze_itineraries"].n_rows == 8
+
+
 def test_landing_keeps_lines_and_drops_headers(spark, scratch):
     # Made-up lines: CRLF endings, a blank line, a duplicate and a repeated header.
     lines = ["x,1\r", "", "x,1", HEADER, "y,2"]
