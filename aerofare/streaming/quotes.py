@@ -2,20 +2,19 @@
 
 A quote may be redelivered: the copy repeats its id and values with a later
 ``received_at``. First arrivals are kept with a streaming aggregation per
-(quote id, search time), run entirely in the JVM: ``min_by`` over arrival
-time picks the earliest copy however copies are spread over micro-batches,
-and the aggregation records the first and last micro-batch that touched the
-key. In update mode each micro-batch emits the keys it touched; those whose
-first and last micro-batch are the current one are new and are written once.
-State is evicted when the search-time watermark passes ``RETENTION``.
+quote id, run entirely in the JVM: ``min_by`` over arrival time picks the
+earliest copy within a micro-batch, and the aggregation records the first and
+last micro-batch that touched the key. In update mode each micro-batch emits
+the keys it touched; those whose first and last micro-batch are the current one
+are new and are written once. State never expires, so neither a quote that
+arrives months late nor a redelivery months later is misjudged; it is kept on
+disk (``DISK_STATE``).
 """
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from aerofare.functions.segments import first_piece
-from aerofare.streaming.sinks import publish_batch
+from aerofare.streaming.sinks import KeyedLog, publish_batch
 
 QUOTE_SCHEMA = (
     "quote_id bigint, leg_id string, searched_at timestamp, received_at timestamp, "
@@ -25,8 +24,12 @@ QUOTE_SCHEMA = (
 )
 QUOTE_COLUMNS = [c.strip().split(" ")[0] for c in QUOTE_SCHEMA.split(",")]
 
-# How long after a search its quotes may still arrive (search-time watermark).
-RETENTION = "7 days"
+# State that grows with the number of quotes lies on disk, not in executor memory.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,17 +46,12 @@ def read_quote_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(QUOTE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def first_arrival_state(stream: DataFrame, retention: str = RETENTION) -> DataFrame:
-    """Updating aggregate of each quote's earliest copy (update output mode).
-
-    Copies share the quote id and search time, so both form the key; the
-    search time carries the watermark that evicts finished keys.
-    """
+def first_arrival_state(stream: DataFrame) -> DataFrame:
+    """Updating aggregate of each quote's earliest copy (update output mode)."""
     columns = list(stream.columns)
     return (
-        stream.withWatermark("searched_at", retention)
-        .withColumn("_batch_time", F.current_timestamp())
-        .groupBy("quote_id", "searched_at")
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy("quote_id")
         .agg(
             F.min_by(F.struct(*columns), F.col("received_at")).alias("first"),
             F.min("_batch_time").alias("_first_batch"),
@@ -124,11 +122,7 @@ def latest_fare_state(quotes: DataFrame) -> DataFrame:
     Redeliveries are dropped first; any copy will do, since copies differ
     only in arrival time.
     """
-    priced = (
-        quotes.where(F.col("total_fare").isNotNull())
-        .withWatermark("received_at", RETENTION)
-        .dropDuplicatesWithinWatermark(["quote_id"])
-    )
+    priced = quotes.where(F.col("total_fare").isNotNull()).dropDuplicates(["quote_id"])
     best = F.max(F.struct("searched_at", "quote_id", "total_fare", "seats_remaining"))
     return priced.groupBy("leg_id").agg(best.alias("b"), F.count(F.lit(1)).alias("n_quotes")).select(
         "leg_id",
@@ -175,87 +169,41 @@ def quote_enrichment(quotes: DataFrame, airlines: DataFrame) -> DataFrame:
     )
 
 
-ALERT_SCHEMA = "leg_id string, quote_id bigint, prev_quote_id bigint, prev_fare double, fare double, drop_pct double"
-_ALERT_STATE = "legs array<string>, fares array<double>, ids array<bigint>, seen array<bigint>"
-_RETENTION_US = 7 * 24 * 3600 * 1_000_000
-
-
-def _drop_alert_fn(ratio):
-    def fn(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows["total_fare"].notna()]
-        if state.exists:
-            legs, fares, ids, seen = state.get
-            known = pd.DataFrame({"leg_id": legs, "last_fare": fares,
-                                  "last_id": pd.array(ids, dtype="Int64"), "seen": seen})
-        else:
-            known = pd.DataFrame({"leg_id": pd.Series(dtype=object), "last_fare": pd.Series(dtype="float64"),
-                                  "last_id": pd.Series(dtype="Int64"), "seen": pd.Series(dtype="int64")})
-        if not rows.empty:
-            rows = rows.assign(fare=rows["total_fare"].astype("float64"),
-                               quote_id=rows["quote_id"].astype("Int64")).sort_values(
-                ["leg_id", "_arrival_us", "quote_id"], kind="stable")
-            by_leg = rows.groupby("leg_id", sort=False, dropna=False)
-            rows["prev_fare"] = by_leg["fare"].shift(1)
-            rows["prev_id"] = by_leg["quote_id"].shift(1)
-            carried = rows[["leg_id"]].merge(known, on="leg_id", how="left")
-            first = rows["prev_fare"].isna().to_numpy()
-            rows.loc[first, "prev_fare"] = carried.loc[first, "last_fare"].to_numpy()
-            rows.loc[first, "prev_id"] = carried.loc[first, "last_id"].to_numpy()
-            hit = rows[rows["prev_fare"].notna() & (rows["fare"] <= ratio * rows["prev_fare"])]
-            if len(hit):
-                yield pd.DataFrame({
-                    "leg_id": hit["leg_id"].to_numpy(),
-                    "quote_id": hit["quote_id"].astype("int64").to_numpy(),
-                    "prev_quote_id": hit["prev_id"].astype("int64").to_numpy(),
-                    "prev_fare": hit["prev_fare"].to_numpy(),
-                    "fare": hit["fare"].to_numpy(),
-                    "drop_pct": (100.0 * (hit["prev_fare"] - hit["fare"]) / hit["prev_fare"]).to_numpy(),
-                })
-            last = by_leg.tail(1)
-            latest = pd.DataFrame({"leg_id": last["leg_id"].to_numpy(), "last_fare": last["fare"].to_numpy(),
-                                   "last_id": last["quote_id"].astype("Int64").array,
-                                   "seen": last["_arrival_us"].astype("int64").to_numpy()})
-            known = pd.concat([known[~known["leg_id"].isin(latest["leg_id"])], latest], ignore_index=True)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if watermark_us > 0:
-            known = known[known["seen"] >= watermark_us - _RETENTION_US]
-        state.update((
-            known["leg_id"].tolist(),
-            known["last_fare"].astype("float64").tolist(),
-            known["last_id"].astype("int64").tolist(),
-            known["seen"].astype("int64").tolist(),
-        ))
-
-    return fn
-
-
-def fare_drop_alerts(quotes: DataFrame, ratio: float = 0.8, buckets: int = None) -> DataFrame:
-    """Alert when a leg's quoted fare is at most ``ratio`` times the fare of
-    the leg's previous priced quote (ordered by arrival, then quote id).
-
-    Legs are hashed into ``buckets`` state groups (default: four per shuffle
-    partition). Each micro-batch calls one vectorized pandas step per bucket,
-    which orders the bucket's quotes per leg and compares each with its
-    predecessor. The state keeps each leg's last fare and quote id, and drops
-    legs not quoted for seven days of arrival time (arrival-time watermark).
+LAST_FARE_SCHEMA = "leg_id string, received_at timestamp, quote_id bigint, fare double"
+
+
+def with_last_fares(quotes: DataFrame, last: DataFrame) -> DataFrame:
+    """Priced quotes, marked ``new``, and the last fares known of the same legs."""
+    priced = quotes.where(F.col("total_fare").isNotNull()).select(
+        "leg_id", "received_at", "quote_id", F.col("total_fare").cast("double").alias("fare"), F.lit(True).alias("new"))
+    legs = priced.select(F.col("leg_id").alias("leg")).distinct()
+    known = last.join(legs, F.col("leg_id").eqNullSafe(F.col("leg")), "left_semi")
+    return priced.unionByName(known.withColumn("new", F.lit(False)))
+
+
+def fare_drops(fares: DataFrame, ratio: float = 0.8) -> DataFrame:
+    """New quotes whose fare is at most ``ratio`` times that of the leg's quote before.
+
+    A leg's quotes are ordered by arrival, then quote id.
     """
-    spark = quotes.sparkSession
-    if buckets is None:
-        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        quotes.withWatermark("received_at", RETENTION)
-        .select(
-            F.pmod(F.xxhash64("leg_id"), F.lit(buckets)).alias("bucket"),
-            "leg_id", "quote_id", "total_fare",
-            F.unix_micros("received_at").alias("_arrival_us"),
-            "received_at",
-        )
-    )
-    return rows.groupBy("bucket").applyInPandasWithState(
-        _drop_alert_fn(ratio),
-        outputStructType=ALERT_SCHEMA,
-        stateStructType=_ALERT_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    order = Window.partitionBy("leg_id").orderBy("received_at", "quote_id")
+    pairs = fares.select("*", F.lag("quote_id").over(order).alias("prev_quote_id"),
+                         F.lag("fare").over(order).alias("prev_fare"))
+    return pairs.where(F.col("new") & (F.col("fare") <= F.lit(ratio) * F.col("prev_fare"))).select(
+        "leg_id", "quote_id", "prev_quote_id", "prev_fare", "fare",
+        (100.0 * (F.col("prev_fare") - F.col("fare")) / F.col("prev_fare")).alias("drop_pct"))
+
+
+def fare_drops_writer(path: str, last_fares: KeyedLog, ratio: float = 0.8):
+    """``foreachBatch`` function publishing each micro-batch's fare drops below ``path``.
+
+    ``last_fares`` holds every leg's last quote without expiry, so a leg that
+    was quiet for months still has a fare to compare with.
+    """
+    def write(quotes: DataFrame, batch_id: int) -> None:
+        fares = with_last_fares(quotes, last_fares.before(batch_id))
+        publish_batch(fare_drops(fares, ratio), path, f"batch={batch_id:012d}")
+        newest = F.max(F.struct("received_at", "quote_id", "fare")).alias("newest")
+        last_fares.write(fares.groupBy("leg_id").agg(newest).select("leg_id", "newest.*"), batch_id)
+
+    return write
