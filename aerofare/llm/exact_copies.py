@@ -10,8 +10,8 @@ share a digest are never merged.
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aerofare.llm.stage import RELEASED_SHUFFLES, Stage, session_settings
-from aerofare.sources.tables import read_table
+from aerofare.llm.stage import RELEASED_SHUFFLES, Stage
+from aerofare.sources.tables import read_table, session_settings
 
 # Deleted before comparing: space, tab, newline, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"

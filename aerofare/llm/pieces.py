@@ -10,13 +10,16 @@ For a unigram model a piece weighs its negative log probability. A byte-pair
 model has no such weights: its pieces come from merges in a fixed order. There
 the machine also remembers the last piece and allows a next one only if merging
 the two pieces' characters gives just these two pieces. This admits exactly one
-path, the one that the merges give, at weight zero.
+path, the one that the merges give, at weight zero, so the first path found from
+end to end is the lightest.
 """
 
 import functools
 import re
+import struct
 from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -31,7 +34,31 @@ _UNIGRAM = 1
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _MEMORY = 400_000
 # No piece crosses these places if pieces hold the space mark only before anything else, and no newline.
-_WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})|(?=\n)|(?<=\n)")
+_WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+
+
+class _WordPieces(dict):
+    """Word -> its piece ids as little-endian 32-bit integers.
+
+    When the memory is full it becomes the old generation; words still in use
+    move on from there, the others go with the next change.
+    """
+
+    def __init__(self, shortest_path):
+        super().__init__()
+        self.shortest_path, self.old = shortest_path, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.old.get(word)
+        if found is None:
+            ids = self.shortest_path(word)
+            found = struct.pack(f"<{len(ids)}i", *ids)
+        if len(word) <= 64:
+            if len(self) >= _MEMORY:
+                self.old = dict(self)
+                self.clear()
+            self[word] = found
+        return found
 
 
 class PieceTransducer:
@@ -53,61 +80,94 @@ class PieceTransducer:
         self.byte_of = {k: b for b, k in self.bytes.items()}
         self.unknown = next(k for k, p in enumerate(proto.pieces) if p.type == _UNKNOWN)
         self.silent = {k for k, p in enumerate(proto.pieces) if p.type == _CONTROL}
-        # Every start of a piece leads on, to the piece's id where one ends.
-        self.trie = {p[:n]: -1 for p in self.ids for n in range(1, len(p))} | self.ids
+        # Each node leads on by a character; under the empty string is the id of the piece that ends there.
+        self.trie: dict = {}
+        for piece, k in self.ids.items():
+            node = self.trie
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = k
+        self.surface = [b"" if k in self.silent else name.encode() for k, name in enumerate(self.names)]
+        self.surface[self.unknown] = " ⁇ ".encode()
+        for k, byte in self.byte_of.items():
+            self.surface[k] = bytes([byte])
         self.by_word = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.old: dict[str, tuple[int, ...]] = {}
+        self.known = _WordPieces(self.shortest_path)
         self.follows: dict[int, bool] = {}
 
-    def encode(self, text: str | None) -> list[int]:
-        """The piece ids of a whole text; none for a null or empty one."""
+    def packed(self, text: str | None) -> bytes:
+        """The piece ids of a whole text as 32-bit integers; none for a null or empty one."""
         if not text:
-            return []
+            return b""
         marked = self.prefix + text.replace(" ", SPACE)
-        out: list[int] = []
-        for word in _WORD_START.split(marked) if self.by_word else [marked]:
-            found = self.known.get(word)
-            if found is None:
-                found = self.old.get(word) or self.shortest_path(word)
-                if len(word) <= 64:
-                    if len(self.known) >= _MEMORY:
-                        self.old, self.known = self.known, {}
-                    self.known[word] = found
-            out += found
-        return out
-
-    def shortest_path(self, word: str) -> tuple[int, ...]:
-        """The lightest path over a word's lattice.
-
-        State i is the place before character i. ``best`` holds for each state
-        the least weight, the state before and the ids on the arc between.
-        """
-        n, trie, weight, merges = len(word), self.trie, self.weight, self.merges
-        best: list = [(0.0, -1, ())] + [None] * n
-        for start in range(n):
-            before = best[start]
-            if before is None:
+        return b"".join(map(self.known.__getitem__, _WORD.findall(marked) if self.by_word else [marked]))
+
+    def encode(self, text: str | None) -> list[int]:
+        """The piece ids of a whole text."""
+        return np.frombuffer(self.packed(text), "<i4").tolist()
+
+    def arcs(self, word: str, start: int) -> list[tuple[int, int]]:
+        """(end, piece) of the pieces that start at a place, shortest first; -1 stands for the byte fallback."""
+        node, found = self.trie, []
+        if word[start] not in self.ids:
+            found.append((start + 1, -1))
+        for end in range(start, len(word)):
+            node = node.get(word[end])
+            if node is None:
+                break
+            if "" in node:
+                found.append((end + 1, node[""]))
+        return found
+
+    def shortest_path(self, word: str) -> list[int]:
+        """The ids on the lightest path over a word's lattice; state i is the place before character i."""
+        path, at = [], 0
+        for end, piece in self.merged_path(word) if self.merges else self.lightest_path(word):
+            path += (piece,) if piece >= 0 else self.fallback(word[at])
+            at = end
+        return path
+
+    def lightest_path(self, word: str) -> list[tuple[int, int]]:
+        """The arcs with the least total weight."""
+        # For each state the least weight, the state before and the arc between.
+        best: list = [(0.0, -1, None)] + [None] * len(word)
+        for start in range(len(word)):
+            if best[start] is None:
                 continue
-            if word[start] not in self.ids:
+            for end, piece in self.arcs(word, start):
                 # Unknown characters cost more than any piece, as few are wanted.
-                self.relax(best, start + 1, (before[0] + 1e6, start, self.fallback(word[start])))
-            for end in range(start + 1, n + 1):
-                piece = trie.get(word[start:end])
-                if piece is None:
-                    break
-                if piece < 0:
-                    continue
-                if not merges:
-                    self.relax(best, end, (before[0] + weight[piece], start, (piece,)))
-                elif best[end] is None and (self.may_follow(before[2][-1], piece) if start else self.edges(piece)[0]):
-                    best[end] = (0.0, start, (piece,))
-        out: list[tuple[int, ...]] = []
-        at = n
+                cost = self.weight[piece] if piece >= 0 else 1e6
+                self.relax(best, end, (best[start][0] + cost, start, (end, piece)))
+        found, at = [], len(word)
         while at:
-            out.append(best[at][2])
-            at = best[at][1]
-        return tuple(k for arc in reversed(out) for k in arc)
+            _, at, arc = best[at]
+            found.append(arc)
+        return found[::-1]
+
+    def merged_path(self, word: str) -> list[tuple[int, int]]:
+        """The only arcs that the merges admit, searched depth first with long pieces first.
+
+        Each state has at most one admitted way to it, so one that leads nowhere is never tried again.
+        """
+        size, follows, dead = len(self.names), self.follows, set()
+        taken, untried = [], []
+        at, left, arcs = 0, self.unknown, self.arcs(word, 0) if word else []
+        while at < len(word):
+            while arcs:
+                end, piece = arcs.pop()
+                if end in dead:
+                    continue
+                if piece < 0 or (follows.get(left * size + piece) or self.may_follow(left, piece)):
+                    taken.append((end, piece))
+                    untried.append((at, left, arcs))
+                    at, left = end, piece if piece >= 0 else self.unknown
+                    arcs = self.arcs(word, at) if at < len(word) else []
+                    break
+            else:
+                dead.add(at)
+                taken.pop()
+                at, left, arcs = untried.pop()
+        return taken
 
     @staticmethod
     def relax(best: list, state: int, path: tuple) -> None:
@@ -122,15 +182,17 @@ class PieceTransducer:
         return tuple(self.bytes[b] for b in character.encode("utf-8", "replace"))
 
     def may_follow(self, left: int, right: int) -> bool:
-        """Whether merging the characters of both pieces gives these two pieces."""
-        if left in self.byte_of or left == self.unknown:
-            return bool(self.edges(right)[0])
+        """Whether merging the characters of both pieces gives these two pieces.
+
+        Nothing merges with an unknown character or the start of a word.
+        """
         pair = left * len(self.names) + right
         found = self.follows.get(pair)
         if found is None:
-            if len(self.follows) >= 4 * _MEMORY:
+            if len(self.follows) >= _MEMORY:
                 self.follows.clear()
-            found = self.follows[pair] = self.stay_apart(left, right)
+            found = bool(self.edges(right)[0]) if left == self.unknown else self.stay_apart(left, right)
+            self.follows[pair] = found
         return found
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -175,18 +237,7 @@ class PieceTransducer:
 
     def decode(self, ids) -> str:
         """The text of piece ids: bytes joined, space marks back to spaces, the mark before the text dropped."""
-        out, pending = [], bytearray()
-        for k in ids:
-            if k in self.byte_of:
-                pending.append(self.byte_of[k])
-                continue
-            if pending:
-                out.append(pending.decode("utf-8", "replace"))
-                pending.clear()
-            if k not in self.silent:
-                out.append(self.names[k] if k != self.unknown else " ⁇ ")
-        out.append(pending.decode("utf-8", "replace"))
-        text = "".join(out)
+        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(self.prefix).replace(SPACE, " ")
 
 
@@ -208,7 +259,9 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches):
         machine = transducer(model)
         for batch in batches:
-            ids = pa.array([machine.encode(t.as_py()) for t in batch.column("text")], pa.list_(pa.int32()))
+            found = [machine.packed(t.as_py()) for t in batch.column("text")]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), "<i4"))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=schema.names)
 
     return kept.mapInArrow(encode, schema)
@@ -222,7 +275,8 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches):
         machine = transducer(model)
         for batch in batches:
-            texts = pa.array([machine.decode(ids.as_py() or ()) for ids in batch.column("pieces")], pa.string())
+            texts = pa.array([machine.decode(ids.values.to_numpy().tolist() if ids.is_valid else ())
+                              for ids in batch.column("pieces")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=schema.names)
 
     return kept.mapInArrow(decode, schema)

@@ -1,11 +1,9 @@
 """Tables that a job writes on shared storage between its steps."""
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from aerofare.sources.tables import hadoop_path, work_folder
+from aerofare.sources.tables import hadoop_path, session_settings, work_folder
 
 # Spark deletes a finished write's shuffle files at once instead of waiting for garbage collection.
 RELEASED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -36,22 +34,6 @@ class Stage:
             fs.delete(path, True)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    """Apply settings of the session for a while, then restore what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def widened(df: DataFrame, **kinds: str) -> StructType:
     """The schema of ``df`` with more columns after its own."""
     added = [StructField(name, DataType.fromDDL(kind)) for name, kind in kinds.items()]
