@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from aerofare.llm.stage import widened
+from aerofare.llm.stage import in_parts, widened
 from aerofare.llm.tokens import tokenizer_file
 from aerofare.sources.tables import read_table
 
@@ -32,7 +32,8 @@ SPACE = "▁"
 
 _UNIGRAM = 1
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
-_MEMORY = 400_000
+# Words in each of a worker's two generations of memory, about 250 bytes a word.
+_MEMORY = 100_000
 # No piece crosses these places if pieces hold the space mark only before anything else, and no newline.
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 
@@ -189,7 +190,7 @@ class PieceTransducer:
         pair = left * len(self.names) + right
         found = self.follows.get(pair)
         if found is None:
-            if len(self.follows) >= _MEMORY:
+            if len(self.follows) >= 4 * _MEMORY:
                 self.follows.clear()
             found = bool(self.edges(right)[0]) if left == self.unknown else self.stay_apart(left, right)
             self.follows[pair] = found
@@ -258,7 +259,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
     def encode(batches):
         machine = transducer(model)
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [machine.packed(t.as_py()) for t in batch.column("text")]
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), "<i4"))
@@ -274,7 +275,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches):
         machine = transducer(model)
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = pa.array([machine.decode(ids.values.to_numpy().tolist() if ids.is_valid else ())
                               for ids in batch.column("pieces")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=schema.names)

@@ -34,6 +34,13 @@ class Stage:
             fs.delete(path, True)
 
 
+def in_parts(batches, rows: int = 1_000):
+    """Arrow batches cut to fewer rows, so that what a worker makes of one batch of texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def widened(df: DataFrame, **kinds: str) -> StructType:
     """The schema of ``df`` with more columns after its own."""
     added = [StructField(name, DataType.fromDDL(kind)) for name, kind in kinds.items()]
