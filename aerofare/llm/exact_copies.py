@@ -17,10 +17,13 @@ from aerofare.sources.tables import read_table, session_settings
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # State lives on disk; without room set aside for logs, many small stores take little of it.
+# All stores of an executor share one bounded cache, however many partitions there are.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 
 # Rows of one group compared by one task with a copy of the kept text.
