@@ -307,24 +307,11 @@ COLUMN_NULL_PROFILE_SQL = _null_profile_sql()
 def exact_duplicate_rows(df: DataFrame) -> DataFrame:
     """Rows identical in every column (NULL equal to NULL) that occur twice or more.
 
-    Only 64-bit row hashes are shuffled to find candidate duplicates; the
-    rows behind repeated hashes are then grouped exactly on all columns. Equal
-    rows always hash alike (floating values are normalized first, so -0.0
-    equals 0.0), so no duplicate is missed, and a hash collision only adds a
-    candidate that the exact grouping drops. Most rows are unique, so the
-    full-width shuffle shrinks to the few candidate rows.
+    One grouping on all columns, so the table is read and shuffled once; copies
+    met by the same task are combined before the shuffle.
     """
-    def hash_input(f):
-        if schemas.type_name(f.dataType) in ("float", "double"):
-            return F.col(f.name).cast("double") + F.lit(0.0)
-        return F.col(f.name)
-
-    row_hash = F.xxhash64(*[hash_input(f) for f in df.schema.fields]).alias("_h")
-    hashed = df.select("*", row_hash)
-    repeated = hashed.groupBy("_h").agg(F.count(one()).alias("_n")).where(F.col("_n") >= 2)
-    candidates = hashed.join(repeated.select("_h"), "_h", "left_semi").drop("_h")
     return (
-        candidates.groupBy(*df.columns)
+        df.groupBy(*df.columns)
         .agg(F.count(one()).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("legId", "searchDate", "fareBasisCode", "copies")
