@@ -19,6 +19,7 @@ from aerofare.operators.common import (
     search_date,
 )
 from aerofare.operators.sql import date_sql, first_piece_sql
+from aerofare.sources.tables import work_folder
 
 
 def fare_by_route(itineraries: DataFrame) -> DataFrame:
@@ -440,7 +441,9 @@ def fare_outliers_by_route(itineraries: DataFrame, factor: float = 3.0) -> DataF
 
     The median is exact (``percentile_disc``): its buffer holds one count per
     distinct fare of a route, combined across tasks, so a busy route is
-    never gathered whole. The per-route medians are then joined back.
+    never gathered whole. The medians, one row per route, are stored and read
+    back, so Spark knows their size and can broadcast them instead of
+    shuffling every priced row by route.
     """
     priced = itineraries.select(
         "legId", "searchDate", "startingAirport", "destinationAirport", fare().alias("fare")
@@ -449,6 +452,10 @@ def fare_outliers_by_route(itineraries: DataFrame, factor: float = 3.0) -> DataF
         F.col("startingAirport").alias("m_origin"),
         F.col("destinationAirport").alias("m_dest"),
     ).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY fare)").alias("route_median"))
+    spark = itineraries.sparkSession
+    stored = work_folder(spark, "route-medians")
+    medians.write.parquet(stored)
+    medians = spark.read.parquet(stored)
     keys = [
         F.col("startingAirport").eqNullSafe(F.col("m_origin")),
         F.col("destinationAirport").eqNullSafe(F.col("m_dest")),
