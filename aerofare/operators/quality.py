@@ -13,7 +13,7 @@ from aerofare.functions.dates import parse_date
 from aerofare.functions.decode import NULL_MARKER, decode_field, strip_cr
 from aerofare.operators.common import count_where, one, table_job
 from aerofare.plans.storage import replace
-from aerofare.sources.raw import FIELD_SEP, decode_lines, decode_text, is_data_line
+from aerofare.sources.raw import FIELD_SEP, is_data_line
 from aerofare.sources.tables import read_table, work_folder
 
 
@@ -24,11 +24,17 @@ def _clean():
 def header_validation(lines: DataFrame) -> DataFrame:
     """Per file: whether line 1 names the declared columns in order, its field
     count, and how many later lines repeat the header.
+
+    The headers, one row per file, are stored and read back, so Spark knows
+    their size and can broadcast them instead of shuffling every line.
     """
     expected = FIELD_SEP.join(schemas.BRONZE_NAMES)
-    headers = lines.where(F.col("line_number") == 1).select(
+    spark = lines.sparkSession
+    stored = work_folder(spark, "file-headers")
+    lines.where(F.col("line_number") == 1).select(
         F.col("source_file").alias("hf"), _clean().alias("header")
-    )
+    ).write.parquet(stored)
+    headers = spark.read.parquet(stored)
     later = lines.where(F.col("line_number") != 1).select(
         "source_file", _clean().alias("text")
     )
@@ -62,35 +68,27 @@ FROM h
 def file_line_reconciliation(lines: DataFrame) -> DataFrame:
     """Per file: lines, blanks, data rows, repeated data lines and bronze rows.
 
-    Repeated lines are found by hash: only (file, 64-bit line hash) pairs are
-    shuffled, and the few lines behind a repeated hash are grouped exactly by
-    their text, so whole lines are not shuffled to count distinct texts.
+    Lines are grouped once by file and text, and every count follows from the
+    groups: one scan, and one shuffle of lines with copies combined before it.
     """
-    base = lines.select("source_file", _clean().alias("text"), is_data_line().alias("is_data"))
-    per_file = base.groupBy("source_file").agg(
-        F.count(one()).alias("n_lines"),
-        count_where(F.col("text") == "").alias("n_blank"),
-        count_where(F.col("is_data")).alias("n_bronze_rows"),
-    )
-    data = base.where(F.col("is_data")).select("source_file", "text", F.xxhash64("text").alias("_h"))
-    repeated = (
-        data.groupBy("source_file", "_h").agg(F.count(one()).alias("_n")).where(F.col("_n") >= 2)
-    )
-    extra = (
-        data.join(repeated.select("source_file", "_h"), ["source_file", "_h"], "left_semi")
+    per_text = (
+        lines.select("source_file", _clean().alias("text"), is_data_line().alias("is_data"))
         .groupBy("source_file", "text")
-        .agg(F.count(one()).alias("_c"))
-        .groupBy("source_file")
-        .agg(F.sum(F.col("_c") - 1).alias("_extra"))
+        .agg(F.count(one()).alias("n"), count_where(F.col("is_data")).alias("n_data"))
+    )
+    per_file = per_text.groupBy("source_file").agg(
+        F.sum("n").alias("n_lines"),
+        F.coalesce(F.sum(F.when(F.col("text") == "", F.col("n"))), F.lit(0)).alias("n_blank"),
+        F.sum("n_data").alias("n_bronze_rows"),
+        count_where(F.col("n_data") > 0).alias("n_distinct"),
     )
     n_data = F.col("n_lines") - 1 - F.col("n_blank")
-    n_distinct = F.col("n_bronze_rows") - F.coalesce(F.col("_extra"), F.lit(0))
-    return per_file.join(extra, "source_file", "left").select(
+    return per_file.select(
         "source_file",
         "n_lines",
         "n_blank",
         n_data.alias("n_data"),
-        (n_data - n_distinct).cast("bigint").alias("n_duplicate_lines"),
+        (n_data - F.col("n_distinct")).alias("n_duplicate_lines"),
         "n_bronze_rows",
     )
 
@@ -112,60 +110,57 @@ DATE_COLUMNS = ["searchDate", "flightDate"]
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their cleaned text and a quarantine reason (NULL if accepted).
+    """Data lines with their cleaned text, bronze columns and quarantine reason (NULL if accepted).
 
     The first failing check wins: field_count, bad_number, bad_boolean,
     bad_date. A field counts as bad only if it holds a value (not empty and
     not the NULL marker) that decoding turns into NULL.
     """
-    types = dict(schemas.BRONZE_COLUMNS)
-    pos = {n: i for i, n in enumerate(schemas.BRONZE_NAMES)}
+    keys = ["source_file", "line_number", "text"]
     checked = NUMBER_COLUMNS + BOOLEAN_COLUMNS + DATE_COLUMNS
-    base = lines.where(is_data_line()).select(
-        "source_file", "line_number", _clean().alias("text")
+    split = (
+        lines.where(is_data_line())
+        .select("source_file", "line_number", _clean().alias("text"))
+        .select("*", F.split(F.col("text"), FIELD_SEP, -1).alias("_fields"))
     )
-    split = base.select("*", F.split(F.col("text"), FIELD_SEP, -1).alias("_fields"))
-    fields = split.select(
-        "source_file", "line_number", "text",
+    raw = split.select(
+        *keys,
         F.size("_fields").alias("_n"),
-        *[F.get(F.col("_fields"), pos[n]).alias(f"_{n}") for n in checked],
+        *[F.get(F.col("_fields"), i).alias(f"_{n}") for i, n in enumerate(schemas.BRONZE_NAMES)],
+    )
+    decoded = raw.select(
+        *keys, "_n", *[f"_{n}" for n in checked],
+        *[decode_field(F.col(f"_{n}"), t).alias(n) for n, t in schemas.BRONZE_COLUMNS],
     )
 
-    def raw(name):
-        return F.col(f"_{name}")
-
-    def holds_value(name):
-        v = raw(name)
-        return v.isNotNull() & (v != "") & (v != F.lit(NULL_MARKER))
-
-    def any_bad(names, decoded):
+    def any_bad(names, value=F.col):
         cond = F.lit(False)
         for n in names:
-            cond = cond | (holds_value(n) & decoded(n).isNull())
+            field = F.col(f"_{n}")
+            holds_value = field.isNotNull() & (field != "") & (field != F.lit(NULL_MARKER))
+            cond = cond | (holds_value & value(n).isNull())
         return cond
 
     reason = (
         F.when(F.col("_n") != len(schemas.BRONZE_NAMES), F.lit("field_count"))
-        .when(any_bad(NUMBER_COLUMNS, lambda n: decode_field(raw(n), types[n])), F.lit("bad_number"))
-        .when(any_bad(BOOLEAN_COLUMNS, lambda n: decode_field(raw(n), "boolean")), F.lit("bad_boolean"))
-        .when(any_bad(DATE_COLUMNS, lambda n: parse_date(raw(n))), F.lit("bad_date"))
+        .when(any_bad(NUMBER_COLUMNS), F.lit("bad_number"))
+        .when(any_bad(BOOLEAN_COLUMNS), F.lit("bad_boolean"))
+        .when(any_bad(DATE_COLUMNS, lambda n: parse_date(F.col(n))), F.lit("bad_date"))
     )
-    return fields.select("source_file", "line_number", "text", reason.alias("reason"))
+    return decoded.select(*keys, reason.alias("reason"), *schemas.BRONZE_NAMES)
 
 
-def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
-    """Malformed data lines with the first reason they fail."""
-    return (
-        classify_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("source_file", "line_number", "reason", F.col("text").alias("line"))
-    )
-
+def split_by_outcome(lines: DataFrame) -> DataFrame:
+    """Data lines as bronze rows with their outcome, "accepted" or "quarantined".
 
-def accepted_rows(lines: DataFrame) -> DataFrame:
-    """Bronze rows of the data lines that pass every quarantine check."""
-    ok = classify_lines(lines).where(F.col("reason").isNull())
-    return decode_text(ok, "text")
+    Quarantined lines also have their reason and their text in ``line``.
+    """
+    bad = F.col("reason").isNotNull()
+    return classify_lines(lines).select(
+        "source_file", "line_number", "reason", F.when(bad, F.col("text")).alias("line"),
+        *schemas.BRONZE_NAMES,
+        F.when(bad, F.lit("quarantined")).otherwise(F.lit("accepted")).alias("outcome"),
+    )
 
 
 def _sql_decoded(expr, type_name):
@@ -333,40 +328,20 @@ exact_duplicate_rows_job = table_job(exact_duplicate_rows)
 def quarantine_bad_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw export lines into a quarantine table and accepted bronze rows.
 
-    Each data line is classified once, and the result is written partitioned
-    by outcome: keys only for accepted lines, the text and reason for
-    quarantined ones. (Filtering on the reason directly would let the
-    optimizer copy the whole classification into the scan's filter.)
-    Accepted bronze rows are the data lines without a quarantine entry, an
-    anti-join against the small quarantine set. The quarantine table, the
-    bronze rows and the two counts are written to a new folder; the
-    quarantine table is returned, read back from storage.
+    Each data line is decoded and judged once, without a shuffle, and written
+    to a new folder partitioned by outcome: the accepted partition holds the
+    bronze rows, the other one the quarantine. The number of lines of either
+    outcome is stored beside them. Returns the quarantine, read back.
     """
-    lines = read_table(spark, folder, "itinerary_lines")
     root = work_folder(spark, "quarantine")
-    bad = F.col("reason").isNotNull()
-    (
-        classify_lines(lines)
-        .select(
-            "source_file", "line_number", "reason",
-            F.when(bad, F.col("text")).alias("line"),
-            F.when(bad, F.lit("quarantined")).otherwise(F.lit("accepted")).alias("outcome"),
-        )
-        .write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/classified")
-    )
-    classified = spark.read.parquet(f"{root}/classified")
-    quarantined = classified.where(F.col("outcome") == "quarantined").select(
-        "source_file", "line_number", "reason", "line"
-    )
-    replace(quarantined, f"{root}/quarantine")
-    quarantine = spark.read.parquet(f"{root}/quarantine")
-    accepted = lines.where(is_data_line()).join(
-        quarantine.select("source_file", "line_number"), ["source_file", "line_number"], "left_anti"
-    )
-    replace(decode_lines(accepted, "line"), f"{root}/bronze")
-    counts = classified.groupBy().agg(
+    judged = split_by_outcome(read_table(spark, folder, "itinerary_lines"))
+    judged.write.partitionBy("outcome").parquet(f"{root}/lines")
+    stored = spark.read.schema(judged.schema).parquet(f"{root}/lines")
+    counts = stored.groupBy().agg(
         count_where(F.col("outcome") == "accepted").alias("n_accepted"),
         count_where(F.col("outcome") == "quarantined").alias("n_quarantined"),
     )
     replace(counts, f"{root}/counts")
-    return quarantine
+    return stored.where(F.col("outcome") == "quarantined").select(
+        "source_file", "line_number", "reason", "line"
+    )

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from aerofare.operators import fares, history, summaries
+from aerofare.operators import fares, history, quality, summaries
 from aerofare.operators.refine import to_silver
 from aerofare.plans import jobs
 from aerofare.sources.tables import read_table
@@ -71,3 +71,25 @@ def test_exact_aggregates_ignore_partition_count(spark, sf01):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_quarantine_writes_lines_without_join_or_shuffle(spark, sf01):
+    plan = formatted(quality.split_by_outcome(read_table(spark, sf01, "itinerary_lines")))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_reconciliation_reads_and_shuffles_lines_once(spark, sf01):
+    plan = formatted(quality.file_line_reconciliation(read_table(spark, sf01, "itinerary_lines")))
+    assert len(read_schemas(plan)) == 1 and "Join" not in plan
+
+
+def test_headers_are_broadcast_to_the_lines(spark, sf01):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    # Above the size of the headers, below that of the lines.
+    spark.conf.set(setting, "200k")
+    try:
+        plan = formatted(quality.header_validation(read_table(spark, sf01, "itinerary_lines")))
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(text" not in plan
