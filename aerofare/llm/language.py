@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +32,36 @@ LEAST_SCORE = 0.05
 
 _WORD = re.compile(r"[^\W\d_]+")
 _MEMORY_WORDS = 200_000
+_MEMORY_GRAMS = 200_000
 
 
 def word_grams(word: str) -> list[str]:
     """The 1- to 3-grams of a word with its edges marked, those of the edge mark alone left out."""
     edged = f" {word} "
-    return [edged[i:i + n] for n in (1, 2, 3) for i in range(len(edged) - n + 1) if edged[i:i + n] != " "]
+    pairs = list(map(add, edged, edged[1:]))
+    return [*word, *pairs, *map(add, pairs, edged[2:])]
+
+
+class _Checksums(dict):
+    """N-gram -> its 32-bit checksum."""
+
+    def __missing__(self, gram: str) -> int:
+        if len(self) >= _MEMORY_GRAMS:
+            self.clear()
+        found = self[gram] = zlib.crc32(gram.encode("utf-8", "surrogatepass"))
+        return found
 
 
 class _GramCodes(dict):
-    """Word -> the 32-bit checksums of its n-grams; none for a word without a letter."""
+    """Word -> the checksums of its n-grams; none for a word without a letter."""
+
+    def __init__(self):
+        super().__init__()
+        self.checksums = _Checksums()
 
     def __missing__(self, word: str) -> np.ndarray:
         grams = word_grams(word) if any(map(str.isalpha, word)) else []
-        found = np.array([zlib.crc32(g.encode("utf-8", "surrogatepass")) for g in grams], np.uint32)
+        found = np.fromiter(map(self.checksums.__getitem__, grams), np.uint32, len(grams))
         if len(word) <= 64:
             if len(self) >= _MEMORY_WORDS:
                 self.clear()
