@@ -125,13 +125,14 @@ def learn_profiles(labelled: DataFrame, texts: int = LEARN_TEXTS, size: int = PR
 
     Rows with a null text or lang teach nothing. Where a language has more than
     ``texts`` rows, about that many are drawn by a hash of their ids, so the
-    same rows are drawn each time. Only the profiles, of fixed size for each
-    language, reach the driver.
+    same rows are drawn each time. Texts aren't shuffled for it: the shares to
+    draw, one row per language, are broadcast. Only the profiles, of fixed size
+    for each language, reach the driver.
     """
     known = labelled.where("text is not null and lang is not null")
     share = known.groupBy("lang").agg((F.lit(texts) / F.count("*")).alias("share"))
     drawn = (known.select("text", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)).alias("draw"))
-             .join(share, "lang").where(F.col("draw") < F.col("share") * 1_000_003))
+             .join(F.broadcast(share), "lang").where(F.col("draw") < F.col("share") * 1_000_003))
 
     def count(batches):
         codes, totals = _GramCodes(), {}
