@@ -3,13 +3,13 @@
 * distinct legs per route: HyperLogLog++ (``approx_count_distinct``), whose
   per-group sketch is a fixed-size register array merged across tasks.
 * fare quantiles: Spark's mergeable quantile summary (``percentile_approx``).
-* route heavy hitters: a Misra-Gries summary per task, kept with a fixed
-  number of counters while the task streams its Arrow batches, then merged.
+* route heavy hitters: Spark's frequent-items sketch (``approx_top_k``), with a
+  fixed number of counters per task, merged across tasks.
 * stratified sample: an independent Bernoulli draw per row.
 """
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from aerofare.operators.common import fare, flight_date, one, route_keys, table_job
@@ -45,83 +45,32 @@ def approx_fare_quantiles_by_airline(
     )
 
 
-# Summary rows emitted by each task: one counter per kept route, plus one
-# row with the task's row count and total decrement.
-_SUMMARY_SCHEMA = "h long, origin string, dest string, cnt long, decrement long, n long"
-
-
-def _misra_gries(counters: int):
-    def summarize(batches):
-        kept = pd.Series(dtype="int64")
-        names = {}
-        decrement = 0
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            counts = pdf["h"].value_counts()
-            first = pdf.drop_duplicates("h").set_index("h")
-            for h in counts.index:
-                if h not in names:
-                    names[h] = (first.at[h, "origin"], first.at[h, "dest"])
-            kept = kept.add(counts, fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = int(np.sort(kept.to_numpy())[::-1][counters])
-                kept = kept - cut
-                kept = kept[kept > 0]
-                decrement += cut
-            names = {h: names[h] for h in kept.index}
-        rows = pd.DataFrame({
-            "h": kept.index.astype("int64"),
-            "origin": [names[h][0] for h in kept.index],
-            "dest": [names[h][1] for h in kept.index],
-            "cnt": kept.to_numpy(dtype="int64"),
-            "decrement": 0,
-            "n": 0,
-        })
-        meta = pd.DataFrame({"h": [None], "origin": [None], "dest": [None], "cnt": [0],
-                             "decrement": [decrement], "n": [n]})
-        yield pd.concat([rows, meta], ignore_index=True).astype({"cnt": "int64", "decrement": "int64", "n": "int64"})
-
-    return summarize
-
-
 def approx_route_heavy_hitters(
     itineraries: DataFrame, threshold: float = 0.01, counters: int = 4000
 ) -> DataFrame:
     """Routes carrying at least ``threshold`` of all rows, in one pass.
 
-    Each task keeps at most ``counters`` Misra-Gries counters; merging the
-    task summaries gives, for every route, an undercount by at most D, the
-    sum of the tasks' decrements, and D <= rows / (counters + 1). Adding D
-    gives ``est_count``, never below the exact count and at most
+    Spark's frequent-items sketch keeps a fixed number of counters however many
+    routes there are. ``est_count`` is never below the exact count and at most
     rows / (counters + 1) above it. Every route at or above the threshold is
     reported, and nothing below ``threshold - 1/(counters + 1)``.
     """
-    keyed = itineraries.select(
-        F.xxhash64("startingAirport", "destinationAirport").alias("h"),
-        F.col("startingAirport").alias("origin"),
-        F.col("destinationAirport").alias("dest"),
-    )
-    # The summary is small (at most ``counters`` rows per task); it is
-    # checkpointed so the Arrow pass over the data runs once for both uses.
-    ensure_checkpoint_dir(itineraries.sparkSession)
-    summary = keyed.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA).checkpoint(eager=True)
-    decrement = summary.agg(F.sum("decrement")).scalar()
-    rows = summary.agg(F.sum("n")).scalar()
-    merged = (
-        summary.where(F.col("h").isNotNull())
-        .groupBy("h")
-        .agg(F.first("origin").alias("origin"), F.first("dest").alias("dest"),
-             F.sum("cnt").alias("cnt"))
-    )
+    # The sketch errs by at most 3.5 / (items tracked / 0.75) of all rows, and lists
+    # routes above twice that error, which has to lie below the threshold.
+    tracked = math.ceil(0.75 * 3.5 * max(counters + 1, 2 / threshold))
+    # At most so many routes have half the threshold or more.
+    most = math.ceil(2 / threshold)
+    route = F.to_json(F.struct(*route_keys()))
+    top = F.call_function("approx_top_k", route, F.lit(most), F.lit(tracked))
     return (
-        merged.withColumn("est_count", (F.col("cnt") + decrement).cast("bigint"))
-        .where(F.col("est_count") >= F.lit(threshold) * rows)
+        itineraries.agg(F.count(one()).alias("n"), top.alias("top"))
+        .select("n", F.explode("top").alias("found"))
+        .where(F.col("found.count") >= F.lit(threshold) * F.col("n"))
         .select(
-            F.col("origin").alias("starting_airport"),
-            F.col("dest").alias("destination_airport"),
-            "est_count",
+            F.from_json("found.item", "starting_airport string, destination_airport string").alias("route"),
+            F.col("found.count").alias("est_count"),
         )
+        .select("route.*", "est_count")
     )
 
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from aerofare.operators import fares, history, quality, summaries
+from aerofare.operators import approx, fares, history, quality, summaries
 from aerofare.operators.refine import to_silver
 from aerofare.plans import jobs
 from aerofare.sources.tables import read_table
@@ -48,6 +48,7 @@ CORE = [
     jobs.bronze_decode, jobs.silver_itineraries_build, fares.fare_by_route_job,
     fares.fare_outliers_by_route_job, history.latest_search_per_leg_job,
     history.fare_history_scd2_job, fares.most_searched_legs_job,
+    approx.approx_route_heavy_hitters_job,
 ]
 
 
