@@ -105,31 +105,44 @@ def fare_regression_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/predictions")
 
 
-SEGMENT_FEATURES = ["fare", "minutes", "n_segments", "lead_days", "distance"]
+TRIP_SHAPE = ["minutes", "n_segments", "lead_days", "distance"]
+SEGMENT_FEATURES = ["fare", *TRIP_SHAPE]
 
 
 def fare_segment_clusters(itineraries: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Market segments: k-means over standardized fare and trip-shape features.
 
     Features are total fare, travel minutes, number of segments, days booked
-    ahead and distance; rows missing any of them are left out. Returns one
-    row per segment with its size and mean features.
+    ahead and distance. A missing trip-shape value counts as the mean one, and
+    a further feature tells whether it was known. Returns one row per segment
+    with its size and the means of its known values. Rows without a fare are a
+    group of their own, whose segment is NULL.
     """
     rows = itineraries.select(
-        fare().alias("fare"),
+        # NaN and infinity are no fares either.
+        F.when(F.abs(fare()) < float("inf"), fare()).alias("fare"),
         duration_minutes(F.col("travelDuration")).cast("double").alias("minutes"),
         piece_count(F.col("segmentsDepartureAirportCode")).cast("double").alias("n_segments"),
         F.datediff(parse_date(F.col("flightDate")), parse_date(F.col("searchDate"))).cast("double").alias("lead_days"),
         F.col("totalTravelDistance").cast("double").alias("distance"),
-    ).dropna()
-    rows = rows.where(~F.isnan("fare"))
-    vec = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
-    scale = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+    )
+    priced = rows.where(F.col("fare").isNotNull())
+    means = priced.agg(*[F.avg(c).alias(c) for c in TRIP_SHAPE]).first()
+    priced = priced.select(
+        *SEGMENT_FEATURES,
+        *[F.coalesce(c, F.lit(means[c] or 0.0)).alias(f"filled_{c}") for c in TRIP_SHAPE],
+        *[F.col(c).isNotNull().cast("double").alias(f"has_{c}") for c in TRIP_SHAPE],
+    )
+    vec = VectorAssembler(inputCols=["fare"] + [f"filled_{c}" for c in TRIP_SHAPE], outputCol="raw")
+    scale = StandardScaler(inputCol="raw", outputCol="scaled", withMean=True, withStd=True)
+    # Not standardized: a rarely missing value would outweigh all others.
+    known = VectorAssembler(inputCols=["scaled"] + [f"has_{c}" for c in TRIP_SHAPE], outputCol="features")
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")
-    model = Pipeline(stages=[vec, scale, km]).fit(rows)
+    model = Pipeline(stages=[vec, scale, known, km]).fit(priced)
+    unpriced = rows.where(F.col("fare").isNull()).withColumn("segment", F.lit(None).cast("int"))
     return (
-        model.transform(rows)
-        .groupBy(F.col("segment").cast("int").alias("segment"))
+        model.transform(priced).select(*SEGMENT_FEATURES, "segment").unionByName(unpriced)
+        .groupBy("segment")
         .agg(
             F.count(one()).alias("n_rows"),
             *[F.avg(c).alias(f"avg_{c}") for c in SEGMENT_FEATURES],

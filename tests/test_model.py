@@ -17,11 +17,22 @@ def test_fare_model_beats_route_median(spark, sf01, scratch):
     assert scored.where(F.col("search_date") < F.lit(model.CUTOFF).cast("date")).count() == 0
 
 
-def test_segments_cover_complete_rows(spark, sf01):
+def test_segments_cover_all_rows(spark, sf01):
     it = read_table(spark, sf01, "itineraries")
+    seg = {r.segment: r for r in model.fare_segment_clusters(it, k=4).collect()}
+    assert set(seg) == {None, 0, 1, 2, 3}
+    assert sum(r.n_rows for r in seg.values()) == it.count()
+    assert seg[None].n_rows == it.where("totalFare is null or isnan(totalFare)").count()
+    # Filled values don't enter the means.
+    known = it.where("totalFare is not null").agg(F.min("totalTravelDistance"), F.max("totalTravelDistance")).first()
+    assert all(known[0] <= r.avg_distance <= known[1] for r in seg.values())
+
+
+def test_segments_without_any_distance(spark, sf01):
+    it = read_table(spark, sf01, "itineraries").withColumn("totalTravelDistance", F.lit(None).cast("int"))
     seg = model.fare_segment_clusters(it, k=4).collect()
-    assert len(seg) == 4
-    assert sum(r.n_rows for r in seg) > 0.9 * it.count()
+    assert sum(r.n_rows for r in seg) == it.count()
+    assert all(r.avg_distance is None for r in seg)
 
 
 def test_fare_model_handles_empty_and_null_categories(spark, odd, scratch):
