@@ -9,7 +9,9 @@ strings that may be equal:
    Anchors that the corpus holds in one document only end their strings' part.
 2. The others send the stretch of text around them to the shard of the anchor's
    hash, once for each shard of documents. So all copies of a string meet, and
-   no shard of documents has to be compared with every other.
+   no shard of documents has to be compared with every other. Around a very common
+   anchor, as in a line that many documents have, the text differs without end.
+   Its 50-byte strings go one by one to the shards of their own hashes instead.
 3. There, equal stretches become one. Where different stretches have an anchor in
    common, they are put into blocks with a suffix array each. Suffixes next to
    each other that share 50 bytes are the copies of one string; blocks are merged
@@ -47,6 +49,13 @@ STRETCH = LENGTH + ANCHORS - 1
 KEY = 8
 ROW = KEY + STRETCH + 1
 
+# Different stretches around one anchor, about 2 KB each while they are compared, from which on
+# their strings are spread one by one.
+CROWDED = 10_000
+# The same for one document alone; below this, its anchors don't count as shared.
+CROWDED_DOCUMENT = 100
+_COUNT = np.uint16
+
 # Bytes with one suffix array.
 BLOCK_BYTES = 1_000_000
 
@@ -113,17 +122,47 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _cut(padded: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The stretch of each run, with zeros after its last string."""
+    return sliding_window_view(padded, STRETCH)[starts] * (np.arange(STRETCH) < LENGTH - 1 + counts[:, None])
+
+
+def _hashes(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row of bytes."""
+    words = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
+    words[:, :rows.shape[1]] = rows
+    words = words.view(np.uint64)
+    return mix((mix(words + _CODES[:words.shape[1]]) * (_CODES[:words.shape[1]] | np.uint64(1))).sum(1, dtype=np.uint64))
+
+
+def _different(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many different stretches each group of runs has; ``sizes`` are the groups' runs, one group after another."""
+    padded = np.concatenate([data, np.zeros(STRETCH, np.uint8)])
+    hashes = [_hashes(_cut(padded, starts[k:k + _SLICE // 8], counts[k:k + _SLICE // 8]))
+              for k in range(0, len(starts), _SLICE // 8)]
+    # A stretch holds its anchor, so groups have no stretch in common.
+    _, one = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_index=True)
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes)[one], minlength=len(sizes))
+
+
 def _send_anchors(parts: int):
     def send(key, table):
         data, offsets = text_bytes(table.column("text"))
-        anchors, starts, _ = runs(data, offsets)
+        anchors, starts, counts = runs(data, offsets)
         docs = np.searchsorted(offsets, starts, "right")
         order = np.argsort(anchors, kind="stable")
         anchors, docs = anchors[order], docs[order]
         first = np.flatnonzero(np.concatenate([[len(anchors) > 0], anchors[1:] != anchors[:-1]]))
         last = np.append(first[1:], len(anchors)) - 1
         # Runs keep the order of documents, so the ends tell whether there are several.
-        return send_keys(key[0].as_py(), anchors[first], 1 + (docs[last] != docs[first]) if len(first) else first, parts)
+        several = docs[last] != docs[first] if len(first) else first > 0
+        sizes = np.diff(first, append=len(anchors))
+        many = sizes > 2
+        inside = order[np.repeat(many, sizes)]
+        different = _different(data, starts[inside], counts[inside], sizes[many])
+        found = 1 + several
+        found[many] = np.where(several[many] | (different >= CROWDED_DOCUMENT), np.maximum(different, found[many]), 1)
+        return send_keys(key[0].as_py(), anchors[first], found, parts, _COUNT)
 
     return send
 
@@ -131,40 +170,74 @@ def _send_anchors(parts: int):
 class _Stretches:
     """The stretches of a shard of documents whose anchors occur in other documents too.
 
-    Equal stretches count once, for the smallest document that has them.
+    Equal stretches count once, for the smallest document that has them. What is
+    sent are these stretches, or the single strings of those with a crowded anchor.
     """
 
-    def __init__(self, texts: pa.Table, answers: pa.Table, parts: int):
+    def __init__(self, texts: pa.Table, answers: pa.Table, parts: int, crowded: int):
         self.data, self.offsets = text_bytes(texts.column("text"))
         ids = texts.column("doc_id").cast(pa.int64()).fill_null(_NO_ID).to_numpy()
         anchors, starts, counts = runs(self.data, self.offsets)
-        known = find(received(answers)[0], anchors) >= 0
+        shared, totals = received(answers, _COUNT)
+        at = find(shared, anchors)
+        known = at >= 0
+        apart = totals[at[known]] >= crowded
         anchors, self.starts, self.counts = anchors[known], starts[known], counts[known]
         self.docs = ids[np.searchsorted(self.offsets, self.starts, "right") - 1] if len(self.starts) else self.starts
         padded = np.concatenate([self.data, np.zeros(STRETCH, np.uint8)])
         rows = np.empty((len(self.starts), ROW), np.uint8)
-        rows[:, :KEY] = anchors.astype(">u8").view(np.uint8).reshape(-1, KEY)
-        rows[:, KEY:-1] = sliding_window_view(padded, STRETCH)[self.starts]
-        rows[:, KEY:-1] *= np.arange(STRETCH) < LENGTH - 1 + self.counts[:, None]
+        # Zero is for strings without an anchor.
+        rows[:, :KEY] = np.maximum(anchors, np.uint64(1)).astype(">u8").view(np.uint8).reshape(-1, KEY)
+        rows[:, KEY:-1] = _cut(padded, self.starts, self.counts)
         rows[:, -1] = self.counts
         self.rows, first, self.which = np.unique(rows.view(f"S{ROW}").ravel(), return_index=True, return_inverse=True)
         self.least = np.full(len(self.rows), 2**63 - 1)
         np.minimum.at(self.least, self.which, self.docs)
-        part = key_part(anchors[first], parts)
+        self.whole, self.split = np.flatnonzero(~apart[first]), np.flatnonzero(apart[first])
+        strings = self._strings()
+        self.sent = np.concatenate([self.rows[self.whole], strings.view(f"S{ROW}").ravel()])
+        self.sent_least = np.concatenate([self.least[self.whole], self.string_least])
+        part = key_part(np.concatenate([anchors[first][self.whole], _hashes(strings[:, KEY:KEY + LENGTH])]), parts)
         self.order = np.argsort(part, kind="stable")
         self.bounds = np.searchsorted(part[self.order], np.arange(parts + 1))
 
-
-def _send_stretches(parts: int):
+    def _strings(self) -> np.ndarray:
+        """The different strings of the split stretches, each as a stretch of one string without an anchor."""
+        stretches = self.rows[self.split].view(np.uint8).reshape(-1, ROW)
+        counts = stretches[:, -1].astype(np.int64)
+        row = np.repeat(np.arange(len(counts)), counts)
+        self.place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.row = self.split[row]
+        text = np.append(stretches[:, KEY:-1].ravel(), np.zeros(LENGTH, np.uint8))
+        strings = sliding_window_view(text, LENGTH)[row * STRETCH + self.place]
+        strings, self.string = np.unique(strings.view(f"S{LENGTH}").ravel(), return_inverse=True)
+        self.string_least = np.full(len(strings), 2**63 - 1)
+        np.minimum.at(self.string_least, self.string, self.least[self.row])
+        out = np.zeros((len(strings), ROW), np.uint8)
+        out[:, KEY:KEY + LENGTH] = strings.view(np.uint8).reshape(-1, LENGTH)
+        out[:, -1] = 1
+        return out
+
+    def answered(self, sent: np.ndarray) -> np.ndarray:
+        """The bits of each stretch, from those of what was sent."""
+        bits = np.zeros(len(self.rows), np.uint32)
+        bits[self.whole] = sent[:len(self.whole)]
+        # A string may also be in another stretch of this shard, of a smaller document.
+        gone = (sent[len(self.whole):] > 0)[self.string] | (self.string_least[self.string] < self.least[self.row])
+        np.bitwise_or.at(bits, self.row, gone.astype(np.uint32) << self.place.astype(np.uint32))
+        return bits
+
+
+def _send_stretches(parts: int, crowded: int):
     def send(key, texts, answers):
-        own = _Stretches(texts, answers, parts)
+        own = _Stretches(texts, answers, parts, crowded)
         full = np.flatnonzero(np.diff(own.bounds))
         groups = [own.order[own.bounds[r]:own.bounds[r + 1]] for r in full]
         shard = key[0].as_py()
         return pa.table({
             "part": pa.array(full, pa.int32()), "shard": pa.array([shard] * len(full), pa.int32()),
-            "keys": pa.array([own.rows[g].tobytes() for g in groups], pa.binary()),
-            "counts": pa.array([own.least[g].tobytes() for g in groups], pa.binary())})
+            "keys": pa.array([own.sent[g].tobytes() for g in groups], pa.binary()),
+            "counts": pa.array([own.sent_least[g].tobytes() for g in groups], pa.binary())})
 
     return send
 
@@ -172,8 +245,8 @@ def _send_stretches(parts: int):
 def first_documents(stretches: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """The smallest document that holds each string of each stretch: one row per stretch.
 
-    ``stretches`` are distinct rows in ascending order, ``docs`` the smallest
-    document of each. Places beyond a stretch's strings hold no answer.
+    ``stretches`` are rows with equal anchors side by side, ``docs`` the smallest
+    document of each. Rows may only be equal if they have no anchor. Places beyond a stretch's strings hold no answer.
     """
     out = np.repeat(docs[:, None], ANCHORS, 1)
     keys = np.ascontiguousarray(stretches[:, :KEY]).view(np.uint64).ravel()
@@ -214,13 +287,19 @@ def _answer_stretches(table: pa.Table) -> pa.Table:
     packed = table.column("keys").to_pylist()
     rows = np.frombuffer(b"".join(packed), f"S{ROW}")
     docs = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)
-    distinct, which = np.unique(rows, return_inverse=True)
+    bits = np.zeros(len(rows), np.uint32)
+    anchored = rows.view(np.uint8).reshape(-1, ROW)[:, :KEY].any(1)
+    whole, single = np.flatnonzero(anchored), np.flatnonzero(~anchored)
+    distinct, which = np.unique(rows[whole], return_inverse=True)
     least = np.full(len(distinct), 2**63 - 1)
-    np.minimum.at(least, which, docs)
+    np.minimum.at(least, which, docs[whole])
     first = first_documents(distinct.view(np.uint8).reshape(-1, ROW), least)
-    bits = np.zeros(len(rows), np.uint32)
     for k in range(ANCHORS):
-        bits |= (first[which, k] < docs).astype(np.uint32) << np.uint32(k)
+        bits[whole] |= (first[which, k] < docs[whole]).astype(np.uint32) << np.uint32(k)
+    # Shards send their strings in order. Mixed, they have no long sequences in common, which sort slowly.
+    single = np.random.default_rng(0).permutation(single)
+    first = first_documents(rows[single].view(np.uint8).reshape(-1, ROW), docs[single])
+    bits[single] = first[:, 0] < docs[single]
     ends = np.cumsum([len(p) // ROW for p in packed])
     return pa.table({"part": table.column("part"), "shard": table.column("shard"), "keys": pa.nulls(len(packed), pa.binary()),
                      "counts": pa.array([b.tobytes() for b in np.split(bits, ends[:-1])], pa.binary())})
@@ -229,8 +308,9 @@ def _answer_stretches(table: pa.Table) -> pa.Table:
 def _covered(own: _Stretches, answers: pa.Table) -> np.ndarray:
     """Which bytes of a shard's texts are in a string that a smaller document has."""
     rows = sorted(zip(answers.column("part").to_pylist(), answers.column("counts").to_pylist()))
-    bits = np.zeros(len(own.rows), np.uint32)
-    bits[own.order] = np.frombuffer(b"".join(r[1] for r in rows), np.uint32)
+    sent = np.zeros(len(own.sent), np.uint32)
+    sent[own.order] = np.frombuffer(b"".join(r[1] for r in rows), np.uint32)
+    bits = own.answered(sent)
     # Another document of this shard with the same stretch and a smaller id has all its strings.
     bits = np.where(own.docs > own.least[own.which], np.uint32(2**ANCHORS - 1), bits[own.which])
     change = np.zeros(len(own.data) + 1, np.int32)
@@ -249,10 +329,10 @@ def _whole_characters(data: np.ndarray, covered: np.ndarray) -> np.ndarray:
     return ~kept[character]
 
 
-def _remove(parts: int, whole_characters: bool, names: list[str]):
+def _remove(parts: int, crowded: int, whole_characters: bool, names: list[str]):
     def remove(key, texts, answers):
         asked = pa.compute.is_valid(answers.column("keys"))
-        own = _Stretches(texts, answers.filter(asked), parts)
+        own = _Stretches(texts, answers.filter(asked), parts, crowded)
         covered = _covered(own, answers.filter(pa.compute.invert(asked)))
         if whole_characters:
             covered = _whole_characters(own.data, covered)
@@ -289,13 +369,13 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
     texts, parts = with_shards(docs.drop("kept", "removed", "shard"))
     plain = texts.select("shard", "doc_id", "text")
     sent = plain.groupBy("shard").applyInArrow(_send_anchors(parts), SENT)
-    anchors = stage.keep(shared_keys(sent), "anchors")
-    stretches = plain.groupBy("shard").cogroup(anchors.groupBy("shard")).applyInArrow(_send_stretches(parts), SENT)
+    anchors = stage.keep(shared_keys(sent, _COUNT), "anchors")
+    stretches = plain.groupBy("shard").cogroup(anchors.groupBy("shard")).applyInArrow(_send_stretches(parts, CROWDED), SENT)
     answers = stage.keep(stretches.groupBy("part").applyInArrow(_answer_stretches, SENT), "answers")
     schema = widened(docs.drop("kept", "removed", "shard", "text"), kept="binary",
                      removed="array<struct<start: long, end: long>>")
     return (texts.groupBy("shard").cogroup(anchors.unionByName(answers).groupBy("shard"))
-            .applyInArrow(_remove(parts, whole_characters, schema.names), schema))
+            .applyInArrow(_remove(parts, CROWDED, whole_characters, schema.names), schema))
 
 
 def trimmed_documents(docs: DataFrame) -> DataFrame:

@@ -67,27 +67,30 @@ def key_part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def send_keys(shard: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
-    """Ascending distinct keys of a shard and in how many of its documents each occurs, by range."""
+def send_keys(shard: int, keys: np.ndarray, counts: np.ndarray, parts: int, kind=np.uint8) -> pa.Table:
+    """Ascending distinct keys of a shard and in how many of its documents each occurs, by range.
+
+    Counts stop at the largest number of their ``kind``.
+    """
     bounds = np.searchsorted(key_part(keys, parts), np.arange(parts + 1))
     full = np.flatnonzero(np.diff(bounds))
-    counts = np.minimum(counts, 255).astype(np.uint8)
+    counts = np.minimum(counts, np.iinfo(kind).max).astype(kind)
     return pa.table({
         "part": pa.array(full, pa.int32()), "shard": pa.array([shard] * len(full), pa.int32()),
         "keys": pa.array([pack_keys(keys[bounds[r]:bounds[r + 1]]) for r in full], pa.binary()),
         "counts": pa.array([counts[bounds[r]:bounds[r + 1]].tobytes() for r in full], pa.binary())})
 
 
-def shared_keys(sent: DataFrame) -> DataFrame:
-    """Answer each shard with its keys that occur in at least two documents, and in how many (255 at most)."""
+def shared_keys(sent: DataFrame, kind=np.uint8) -> DataFrame:
+    """Answer each shard with its keys that occur in at least two documents, and in how many (as its ``kind`` allows)."""
     def merge(table):
         lists = [unpack_keys(k) for k in table.column("keys").to_pylist()]
         keys = np.concatenate(lists)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint8)
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), kind)
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        totals = np.minimum(np.add.reduceat(counts.astype(np.int64), first), 255).astype(np.uint8)
+        totals = np.minimum(np.add.reduceat(counts.astype(np.int64), first), np.iinfo(kind).max).astype(kind)
         shared = totals > 1
         keys, totals = keys[first][shared], totals[shared]
         answers = []
@@ -111,10 +114,10 @@ def find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ascending[at] == wanted, at, -1)
 
 
-def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def received(table: pa.Table, kind=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """(keys, counts) of the answers to one shard, ascending."""
     rows = sorted(zip(*(table.column(c).to_pylist() for c in ("part", "keys", "counts"))))
     if not rows:
-        return np.empty(0, np.uint64), np.empty(0, np.uint8)
+        return np.empty(0, np.uint64), np.empty(0, kind)
     return (np.concatenate([unpack_keys(r[1]) for r in rows]),
-            np.frombuffer(b"".join(r[2] for r in rows), np.uint8))
+            np.frombuffer(b"".join(r[2] for r in rows), kind))

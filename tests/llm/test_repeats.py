@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aerofare.llm import repeats, shared_keys
@@ -69,6 +70,38 @@ def test_removal_matches_brute_force(spark, monkeypatch, shard, block):
     assert {r.doc_id: (bytes(r.kept), [tuple(s) for s in r.removed]) for r in left} == expected(given)
 
 
+@pytest.mark.parametrize("crowded", [2, 40])
+def test_strings_around_crowded_anchors(spark, monkeypatch, crowded):
+    """Made-up texts around one common line: its strings are compared one by one, with the same result."""
+    monkeypatch.setattr(shared_keys, "SHARD_BYTES", 3_000)
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    draw = random.Random(5)
+    around = ["".join(draw.choice("abcdé") for _ in range(40)) for _ in range(60)]
+    line = "This line is in very many documents. "
+    given = [(k, draw.choice(around) + line + draw.choice(around)) for k in range(150)] + [(k + 150, t) for k, t in rows()]
+    left = without_repeats(spark.createDataFrame(given, "doc_id long, text string")).collect()
+    assert {r.doc_id: (bytes(r.kept), [tuple(s) for s in r.removed]) for r in left} == expected(given)
+
+
+def test_crowded_anchors_are_spread():
+    """No task gets most of the made-up texts around one common line."""
+    parts, n = 20, 2_000
+    draw = random.Random(6)
+    texts = ["".join(draw.choice("abcdefgh") for _ in range(30)) + "A line of thirty-eight bytes, repeated"
+             + "".join(draw.choice("abcdefgh") for _ in range(30)) for _ in range(n)]
+    table = pa.table({"doc_id": range(n), "text": texts})
+    key = (pa.scalar(0),)
+    sent = repeats._send_anchors(parts)(key, table)
+
+    def largest(crowded):
+        found = repeats._send_stretches(parts, crowded)(key, table, sent)
+        sizes = [len(k) for k in found.column("keys").to_pylist()]
+        return max(sizes) / sum(sizes)
+
+    assert largest(10**9) > 0.15
+    assert largest(n // 4) < 0.1
+
+
 def test_runs_do_not_depend_on_neighbours(monkeypatch):
     monkeypatch.setattr(repeats, "_SLICE", 300)
     draw = np.random.default_rng(3)
