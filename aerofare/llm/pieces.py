@@ -1,11 +1,15 @@
 """SentencePiece encoding and decoding as a shortest path through a transducer.
 
-A model is compiled into three weighted machines: the normaliser (white space to
-the space mark, one mark before the text), the pieces with their weights, and a
-byte fallback for characters that no piece covers. Composed with a text they
+A model is compiled into two weighted machines: the pieces with their weights, and
+a byte fallback for characters that no piece covers. Composed with a text they
 span a lattice whose arcs are pieces; the encoding is its lightest path, where
 weights along a path add up and the least total wins.
 
+Normalising isn't part of the machines: spaces are replaced by the space mark, and
+one mark is put before the text if the model wants it. Only models that ask for no
+more are supported. One with a character map, or one that removes extra white
+space, raises ValueError.
+
 For a unigram model a piece weighs its negative log probability. A byte-pair
 model has no such weights: its pieces come from merges in a fixed order. There
 the machine also remembers the last piece and allows a next one only if merging
@@ -63,7 +67,7 @@ class _WordPieces(dict):
 
 
 class PieceTransducer:
-    """A compiled SentencePiece model with an identity normaliser."""
+    """A compiled SentencePiece model, which must have no character map and keep all white space."""
 
     def __init__(self, path: str):
         proto = model_format.ModelProto()
