@@ -47,6 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, field.type) for column, field in zip(zip(*rows), kind)] if rows
                 else [pa.array([], field.type) for field in kind], schema=kind)
+        words.forget()
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary"))

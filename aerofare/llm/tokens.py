@@ -10,6 +10,7 @@ import os
 import re
 import struct
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -72,6 +73,13 @@ class WordEncoder:
         words = text.replace("\n", " \n").split(" ")
         return self.first[words[0]] + b"".join(map(self.inner.__getitem__, words[1:]))
 
+    def forget(self) -> None:
+        """Free the memory of words, which a reused worker would otherwise hold through later stages."""
+        for ids in (self.first, self.inner):
+            ids.clear()
+            ids.old = {}
+        pa.default_memory_pool().release_unused()
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
