@@ -11,9 +11,9 @@ from pyspark.sql import Column, functions as F
 NULL_MARKER = "\\N"
 
 # Optional sign, then digits with an optional fraction, or a bare fraction.
-_INTEGRAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGRAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # Decimal or exponent notation, or the special values NaN and Infinity.
-_FLOATING = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)$|^NaN$"
+_FLOATING = "^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity)$|^NaN$"
 
 
 def strip_cr(line: Column) -> Column:
@@ -24,14 +24,8 @@ def strip_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def _integral(field: Column, target: str) -> Column:
-    whole = F.substring_index(field, ".", 1)
-    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
-    return F.when(F.regexp_like(field, F.lit(_INTEGRAL)), whole.try_cast(target))
-
-
-def decode_field(field: Column, target: str) -> Column:
-    """Decode one text field to ``target`` (string, int, bigint, float, boolean).
+def decode_sql(field: str, target: str) -> str:
+    """SQL that decodes the text column ``field`` to ``target`` (string, int, bigint, float, boolean).
 
     ``\\N`` is NULL for every type. STRING keeps the text as is (an empty
     field stays the empty string). INT and BIGINT take the integer part of
@@ -40,14 +34,20 @@ def decode_field(field: Column, target: str) -> Column:
     true and false in any letter case. FLOAT accepts decimal and exponent
     notation, NaN and Infinity, rounded to 32 bits.
     """
-    value = F.when(field != F.lit(NULL_MARKER), field)
+    value = f"nullif({field}, r'{NULL_MARKER}')"
     if target == "string":
         return value
     if target in ("int", "bigint"):
-        return _integral(value, target)
+        whole = f"substring_index({value}, '.', 1)"
+        whole = f"if({whole} IN ('', '+', '-'), '0', {whole})"
+        return f"CASE WHEN {value} RLIKE '{_INTEGRAL}' THEN try_cast({whole} AS {target}) END"
     if target == "boolean":
-        low = F.lower(value)
-        return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+        return f"CASE lower({value}) WHEN 'true' THEN true WHEN 'false' THEN false END"
     if target == "float":
-        return F.when(F.regexp_like(value, F.lit(_FLOATING)), value.try_cast("float"))
+        return f"CASE WHEN {value} RLIKE '{_FLOATING}' THEN try_cast({value} AS float) END"
     raise ValueError(f"unsupported declared type: {target}")
+
+
+def decode_field(field: str, target: str) -> Column:
+    """The text column ``field`` decoded to ``target``, as ``decode_sql`` says."""
+    return F.expr(decode_sql(field, target))

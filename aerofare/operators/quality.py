@@ -130,7 +130,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     decoded = raw.select(
         *keys, "_n", *[f"_{n}" for n in checked],
-        *[decode_field(F.col(f"_{n}"), t).alias(n) for n, t in schemas.BRONZE_COLUMNS],
+        *[decode_field(f"_{n}", t).alias(n) for n, t in schemas.BRONZE_COLUMNS],
     )
 
     def any_bad(names, value=F.col):

@@ -40,7 +40,12 @@ def frequent_routes(silver: DataFrame, k: int = 100) -> DataFrame:
     NULL first, so the result is deterministic. Planned as a top-k
     (TakeOrderedAndProject) over the aggregated routes, not a full sort.
     """
-    return route_counts(silver).orderBy(
+    return top_routes(route_counts(silver), k)
+
+
+def top_routes(counts: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent of counted routes, with the ties of ``frequent_routes``."""
+    return counts.orderBy(
         F.desc("frequency"),
         F.asc_nulls_first("starting_airport"),
         F.asc_nulls_first("destination_airport"),

@@ -12,13 +12,20 @@ from the current source. Each layer is a folder under one root:
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from aerofare import schemas
 from aerofare.operators import summaries
 from aerofare.operators.refine import to_silver
 from aerofare.plans.storage import conform, replace, write_once
-from aerofare.sources.raw import land_export_files, land_raw_exports, landed_row_count, read_landed
+from aerofare.sources.raw import (
+    file_table,
+    land_export_files,
+    land_raw_exports,
+    landed_row_count,
+    landed_sql,
+    read_landed,
+)
 from aerofare.sources.tables import is_complete
 
 log = logging.getLogger(__name__)
@@ -69,6 +76,22 @@ def register_layers(spark: SparkSession, root: str, replace: bool = False) -> li
     return list(LAYER_TABLES)
 
 
+def publish_layers(spark: SparkSession, root: str, database: str = "default") -> list:
+    """Publish the five layer tables of ``root`` in the session's catalog, under their names.
+
+    Any session that uses the catalog can then query them; in a metastore they
+    outlive the application. The names are views over the layers' files, listed
+    anew by each query, so they always give the rows of the latest refresh.
+    Publishing again, or another root, replaces the views. A table of such a
+    name that isn't a view is an error. Returns the names.
+    """
+    paths = layer_paths(root)
+    for name in LAYER_TABLES:
+        query = landed_sql(paths[name]) if name == BRONZE else f"SELECT * FROM {file_table(_FORMAT[name], paths[name])}"
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    return [f"{database}.{name}" for name in LAYER_TABLES]
+
+
 def gold_frames(silver: DataFrame, k: int = 100, accuracy: int = summaries.MEDIAN_ACCURACY):
     """The three gold summaries of a silver DataFrame, in their declared schemas."""
     return {
@@ -78,17 +101,27 @@ def gold_frames(silver: DataFrame, k: int = 100, accuracy: int = summaries.MEDIA
     }
 
 
-def build_silver(bronze: DataFrame, path: str, refresh: bool = False) -> bool:
-    """Create the silver ORC layer from bronze once; True if written now."""
-    return write_once(to_silver(bronze), path, "orc", refresh)
+def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` and an observation of its row count (``n_rows``), taken while it is written."""
+    rows = Observation(name)
+    return df.observe(rows, F.count(F.lit(1)).alias("n_rows")), rows
+
+
+def build_silver(bronze: DataFrame, path: str, refresh: bool = False) -> int | None:
+    """Create the silver ORC layer from bronze once; its row count if written now, else None."""
+    silver, rows = counted(to_silver(bronze), SILVER)
+    return rows.get["n_rows"] if write_once(silver, path, "orc", refresh) else None
 
 
-def publish_gold(spark: SparkSession, silver_path: str, root: str) -> None:
-    """Replace the three gold summaries with those of the stored silver layer."""
+def publish_gold(spark: SparkSession, silver_path: str, root: str) -> dict:
+    """Replace the three gold summaries with those of the stored silver layer; their row counts."""
     silver = spark.read.orc(silver_path)
-    paths = layer_paths(root)
+    paths, counts = layer_paths(root), {}
     for name, frame in gold_frames(silver).items():
+        frame, rows = counted(frame, name)
         replace(frame, paths[name])
+        counts[name] = rows.get["n_rows"]
+    return counts
 
 
 def _stage(name, fn, *args, **kwargs):
@@ -115,61 +148,51 @@ def run_layered_refresh(
     rebuilt = {BRONZE: refresh or not is_complete(spark, paths[BRONZE])}
     _stage("land", land, spark, source, paths[BRONZE], force=refresh)
     bronze = read_landed(spark, paths[BRONZE])
+    counts = {BRONZE: landed_row_count(spark, paths[BRONZE])}
     # Silver made from an earlier bronze layer must not outlive it.
-    rebuilt[SILVER] = _stage("silver", build_silver, bronze, paths[SILVER], rebuilt[BRONZE])
-    _stage("gold", publish_gold, spark, paths[SILVER], root)
+    counts[SILVER] = _stage("silver", build_silver, bronze, paths[SILVER], rebuilt[BRONZE])
+    rebuilt[SILVER] = counts[SILVER] is not None
+    counts |= _stage("gold", publish_gold, spark, paths[SILVER], root)
     for name in (GOLD_AIRLINE, GOLD_ROUTES, GOLD_MONTH):
         rebuilt[name] = True
-    return layer_report(spark, root, rebuilt)
+    return layer_report(spark, root, rebuilt, counts)
 
 
-def layer_report(spark: SparkSession, root: str, rebuilt: dict) -> DataFrame:
-    """Location, rebuilt flag and row count of each layer table."""
-    paths = layer_paths(root)
-    observed = landed_row_count(spark, paths[BRONZE])
-    parts = []
+def log_samples(name: str, df: DataFrame, n_rows: int, sample: int = 10) -> None:
+    """Log a table's row count and ``sample`` of its rows, for a visual check after a load."""
+    log.info("%s: %d rows", name, n_rows)
+    for row in df.limit(sample).collect():
+        log.info("%s sample: %s", name, row)
+
+
+def layer_report(spark: SparkSession, root: str, rebuilt: dict, counts: dict) -> DataFrame:
+    """Location, rebuilt flag and row count of each layer table, which are logged with sample rows.
+
+    ``counts`` has the row counts observed when the layers were written; a layer
+    without one, kept from an earlier run, is counted here.
+    """
+    paths, rows = layer_paths(root), []
     for name in LAYER_TABLES:
-        if name == BRONZE and observed is not None:
-            counted = spark.range(1).select(F.lit(observed).cast("bigint").alias("n_rows"))
-        else:
-            counted = read_layer(spark, root, name).agg(F.count(F.lit(1)).alias("n_rows"))
-        parts.append(
-            counted.select(
-                F.lit(_LAYER_OF.get(name, "gold")).alias("layer"),
-                F.lit(name).alias("table_name"),
-                F.lit(paths[name]).alias("location"),
-                F.lit(bool(rebuilt.get(name, False))).alias("rebuilt"),
-                F.col("n_rows"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        table = read_layer(spark, root, name)
+        n_rows = table.count() if counts.get(name) is None else int(counts[name])
+        log_samples(name, table, n_rows)
+        rows.append((_LAYER_OF.get(name, "gold"), name, paths[name], bool(rebuilt.get(name, False)), n_rows))
+    return spark.createDataFrame(rows, "layer string, table_name string, location string, rebuilt boolean, n_rows bigint")
 
 
-def layer_audit(spark: SparkSession, tables: dict, sample: int = 10) -> DataFrame:
+def layer_audit(tables: dict, sample: int = 10) -> DataFrame:
     """Post-load audit of named tables: column count, row count, emptiness.
 
     ``tables`` maps a table name to its DataFrame. ``sample`` rows of each are
     logged for a visual check; an empty table is reported, not an error.
     """
-    parts = []
+    rows = []
     for name, df in tables.items():
-        for row in df.limit(sample).collect():
-            log.info("%s sample: %s", name, row)
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("table_name"),
-                F.lit(len(df.columns)).alias("n_columns"),
-                F.col("n_rows"),
-                (F.col("n_rows") == 0).alias("is_empty"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        n_rows = df.count()
+        log_samples(name, df, n_rows, sample)
+        rows.append((name, len(df.columns), n_rows, n_rows == 0))
+    return next(iter(tables.values())).sparkSession.createDataFrame(
+        rows, "table_name string, n_columns int, n_rows bigint, is_empty boolean")
 
 
 class InvariantViolated(RuntimeError):

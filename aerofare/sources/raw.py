@@ -9,11 +9,14 @@ the NULL marker, and a malformed field can only turn into NULL.
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from aerofare import schemas
-from aerofare.functions.decode import decode_field, strip_cr
+from aerofare.functions.decode import decode_field, decode_sql, strip_cr
 from aerofare.sources.tables import is_complete, path_exists
 
 FIELD_SEP = ","
 
+# Lines end here only, so a carriage return inside a line doesn't split it.
+LINE_SEP = "\n"
+
 
 def decode_text(df: DataFrame, text_col: str, keep=()) -> DataFrame:
     """The 27 bronze columns decoded by position from a clean line column.
@@ -30,7 +33,7 @@ def decode_text(df: DataFrame, text_col: str, keep=()) -> DataFrame:
     )
     return raw_cols.select(
         *keep,
-        *[decode_field(F.col(name), type_name).alias(name) for name, type_name in schemas.BRONZE_COLUMNS],
+        *[decode_field(name, type_name).alias(name) for name, type_name in schemas.BRONZE_COLUMNS],
     )
 
 
@@ -69,13 +72,26 @@ def read_landed_text(spark: SparkSession, target: str) -> DataFrame:
     return (
         spark.read.schema("value string, source_file string")
         .option("basePath", target)
-        .text(target)
+        .text(target, lineSep=LINE_SEP)
     )
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
-    """Bronze rows decoded from a landed folder (headers were removed at landing)."""
-    return decode_lines(read_landed_text(spark, target), "value")
+    """Bronze rows decoded from a landed folder (headers and line endings were removed at landing)."""
+    return decode_text(read_landed_text(spark, target).where("value <> ''"), "value")
+
+
+def file_table(format: str, path: str) -> str:
+    """How a SQL statement names the files of a folder as a table."""
+    return f"{format}.`{path.replace('`', '``')}`"
+
+
+def landed_sql(target: str) -> str:
+    """A SQL query that gives the same rows as ``read_landed``, for views that outlive the session."""
+    fields = ", ".join(f"get(fields, {i}) AS {name}" for i, name in enumerate(schemas.BRONZE_NAMES))
+    decoded = ", ".join(f"{decode_sql(name, kind)} AS {name}" for name, kind in schemas.BRONZE_COLUMNS)
+    return (f"SELECT {decoded} FROM (SELECT {fields} FROM (SELECT split(value, '{FIELD_SEP}', -1) AS fields"
+            f" FROM {file_table('text', target)} WITH ('lineSep' = '\\n') WHERE value <> ''))")
 
 
 def land_raw_exports(
@@ -134,7 +150,7 @@ def _write_landed(spark: SparkSession, landed: DataFrame, target: str) -> None:
         )
         .write.mode("overwrite")
         .partitionBy("source_file")
-        .text(target)
+        .text(target, lineSep=LINE_SEP)
     )
     values = stats.get
     spark.createDataFrame(
@@ -168,8 +184,9 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("maxCharsPerColumn", -1)
+        .option("lineSep", LINE_SEP)
         .csv(path)
-        .select(F.col("_metadata.file_name").alias("source_file"), "line")
+        .select(F.col("_metadata.file_name").alias("source_file"), strip_cr(F.col("line")).alias("line"))
     )
 
 

@@ -254,3 +254,48 @@ def test_layers_are_queryable_by_name(spark, golden_source, scratch):
     finally:
         for name in layers.LAYER_TABLES:
             spark.catalog.dropTempView(name)
+
+
+def test_published_names_follow_the_latest_refresh(spark, golden_source, scratch):
+    root = os.path.join(scratch, "it's `root`")
+    layers.run_layered_refresh(spark, golden_source, root)
+    names = layers.publish_layers(spark, root)
+    other = spark.newSession()
+    try:
+        assert [other.table(n).count() for n in names] == [8, 8, 4, 4, 4]
+        assert other.table(names[0]).schema == layers.read_layer(spark, root, layers.BRONZE).schema
+        assert sorted(map(str, other.table(names[0]).collect())) == sorted(
+            map(str, layers.read_layer(spark, root, layers.BRONZE).collect()))
+        changed = write_lines(spark, os.path.join(scratch, "in1"), {"a.csv": [golden_line(*GOLDEN[0])]})
+        layers.run_layered_refresh(spark, changed, root, refresh=True)
+        assert [other.table(n).count() for n in names] == [1] * 5
+        assert layers.publish_layers(spark, root) == names
+        assert [spark.newSession().table(n).count() for n in names] == [1] * 5
+    finally:
+        for name in names:
+            spark.sql(f"DROP VIEW {name}")
+
+
+def test_refresh_logs_samples_and_counts(spark, golden_source, scratch, caplog):
+    with caplog.at_level("INFO", "aerofare.plans.layers"):
+        layers.run_layered_refresh(spark, golden_source, os.path.join(scratch, "root"))
+    said = [r.getMessage() for r in caplog.records]
+    for name, n_rows in zip(layers.LAYER_TABLES, (8, 8, 4, 4, 4)):
+        assert f"{name}: {n_rows} rows" in said
+        assert sum(m.startswith(f"{name} sample:") for m in said) == n_rows
+
+
+def test_carriage_return_inside_a_line_stays(spark, scratch):
+    # Made-up lines with carriage returns inside and, twice, at the end.
+    lines = ["a\rb,2022-04-16", "c,d\r\r", "e\r"]
+    src = write_lines(spark, os.path.join(scratch, "in"), {"f.csv": lines})
+    expected = sorted(map(str, raw.decode_export_lines(spark.read.parquet(src)).collect()))
+    assert len(expected) == 3
+    raw.land_raw_exports(spark, src, os.path.join(scratch, "b1"))
+    assert sorted(map(str, raw.read_landed(spark, os.path.join(scratch, "b1")).collect())) == expected
+    files = os.path.join(scratch, "raw")
+    os.makedirs(files)
+    with open(os.path.join(files, "f.csv"), "w", newline="") as fh:
+        fh.write("\n".join([HEADER, *lines]) + "\n")
+    raw.land_export_files(spark, files, os.path.join(scratch, "b2"))
+    assert sorted(map(str, raw.read_landed(spark, os.path.join(scratch, "b2")).collect())) == expected
