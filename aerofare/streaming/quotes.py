@@ -137,11 +137,12 @@ def latest_fare_state(quotes: DataFrame) -> DataFrame:
 def route_quote_counts_hourly(quotes: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Quotes and mean fare per route in tumbling hours of search time.
 
-    Late quotes are accepted until the search-time watermark (``delay``
-    behind the latest search time seen) passes their window; a window is
-    emitted once, when it closes.
+    Quotes searched up to ``delay`` before the latest search seen are counted,
+    those exactly so long before included. A window is emitted once, when the
+    watermark passes it.
     """
-    deduped = quotes.withWatermark("searched_at", delay).dropDuplicatesWithinWatermark(["quote_id"])
+    # Rows at the watermark itself count as late, so it trails by one more millisecond, its smallest step.
+    deduped = quotes.withWatermark("searched_at", f"{delay} 1 millisecond").dropDuplicatesWithinWatermark(["quote_id"])
     return (
         deduped.groupBy(F.window("searched_at", "1 hour"), "starting_airport", "destination_airport")
         .agg(F.count(F.lit(1)).alias("n_quotes"), F.avg(F.col("total_fare").cast("double")).alias("avg_fare"))
@@ -153,6 +154,24 @@ def route_quote_counts_hourly(quotes: DataFrame, delay: str = "2 hours") -> Data
     )
 
 
+def hourly_counts(quotes: DataFrame) -> DataFrame:
+    """Quotes per route in each UTC hour of search time; counts of separate sets of quotes add up."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("searched_at") / F.lit(3600)) * 3600)
+    return quotes.groupBy(hour.alias("hour_start"), "starting_airport", "destination_airport").agg(F.count(F.lit(1)).alias("n"))
+
+
+def heavy_routes(counts: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Routes with at least ``threshold`` of an hour's quotes, from any number of ``hourly_counts``.
+
+    Airports bound the number of routes of an hour, so all are counted and the
+    estimate is exact: no route is missed and none is reported wrongly.
+    """
+    routes = counts.groupBy("hour_start", "starting_airport", "destination_airport").agg(F.sum("n").alias("est_quotes"))
+    hours = routes.withColumn("hour_quotes", F.sum("est_quotes").over(Window.partitionBy("hour_start")))
+    return hours.where(F.col("est_quotes") >= F.lit(threshold) * F.col("hour_quotes")).select(
+        "hour_start", "starting_airport", "destination_airport", "hour_quotes", "est_quotes")
+
+
 def quote_enrichment(quotes: DataFrame, airlines: DataFrame) -> DataFrame:
     """Each quote with the reference name and low-cost flag of its first carrier.
 
