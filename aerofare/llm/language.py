@@ -189,8 +189,11 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return (identify(docs, profiles).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-            .select(docs.columns))
+    # The other columns travel in a struct, so that none can clash with those of the judgement.
+    others = F.struct([F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    known = identify(docs.select("text", others.alias("doc")), profiles)
+    return (known.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+            .select([F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
