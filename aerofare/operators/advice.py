@@ -2,24 +2,26 @@
 
 A leg day is a leg on a date on which it was searched, with its lowest fare that
 day. The model sees what was known by then: how the fare compares with the leg's
-earlier ones and how often the leg is searched. Labels look two weeks ahead, so
+earlier ones, how often the leg is searched and when it flies. Labels look two weeks ahead, so
 training ends two weeks before the first day to be judged.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from aerofare.operators.offers import daily_leg_fares
+from aerofare.operators.common import fare as total_fare, flight_date, search_date
+from aerofare.operators.offers import has_fare
 from aerofare.sources.tables import read_table, work_folder
 
 AHEAD_DAYS = 14
 TRAIN_BEFORE = "2022-08-18"
 JUDGE_FROM = "2022-09-01"
 
-FEATURES = ["above_mean", "above_least", "above_last", "searched_days", "searched_share", "is_first"]
+FEATURES = ["above_mean", "above_least", "above_last", "searched_days", "searched_share", "is_first",
+            "days_left", "fare"]
 
 
 def leg_days(itineraries: DataFrame) -> DataFrame:
@@ -27,8 +29,11 @@ def leg_days(itineraries: DataFrame) -> DataFrame:
 
     Windows run over a leg's days, not its searches.
     """
-    day = F.unix_date("day")
-    by_leg = Window.partitionBy("leg_id").orderBy(day)
+    rows = itineraries.select("legId", search_date().alias("search_date"), flight_date().alias("flight_date"), total_fare().alias("fare"))
+    daily = (rows.where(F.col("search_date").isNotNull() & has_fare(F.col("fare"))).groupBy("legId", "search_date")
+             .agg(F.min("fare").alias("fare"), F.min("flight_date").alias("flight_date")))
+    day = F.unix_date("search_date")
+    by_leg = Window.partitionBy("legId").orderBy(day)
     ahead, past = by_leg.rangeBetween(1, AHEAD_DAYS), by_leg.rangeBetween(Window.unboundedPreceding, -1)
     fare = F.col("fare")
 
@@ -37,24 +42,25 @@ def leg_days(itineraries: DataFrame) -> DataFrame:
         return F.coalesce(F.when(fare + earlier > 0, (fare - earlier) / (fare + earlier)), F.lit(0.0))
 
     days = F.count("fare").over(past)
+    flies = F.min("flight_date").over(by_leg.rangeBetween(Window.unboundedPreceding, 0))
     return (
-        daily_leg_fares(itineraries)
-        .select(
-            F.col("leg_id").alias("legId"), F.col("day").alias("search_date"), "fare",
+        daily.select(
+            "legId", "search_date", "fare",
             (F.min("fare").over(ahead) < fare).alias("will_drop"),
             above(F.avg("fare").over(past)).alias("above_mean"), above(F.min("fare").over(past)).alias("above_least"),
             above(F.lag("fare").over(by_leg)).alias("above_last"), F.log1p(days).alias("searched_days"),
             (days / (day - F.coalesce(F.min(day).over(past), day) + 1)).alias("searched_share"),
-            (days == 0).cast("double").alias("is_first"))
+            (days == 0).cast("double").alias("is_first"),
+            F.coalesce(F.date_diff(flies, "search_date"), F.lit(-1)).cast("double").alias("days_left"))
         .where("will_drop IS NOT NULL")
     )
 
 
 def fit_advice(known: DataFrame) -> PipelineModel:
-    """A logistic regression on leg days whose outcome is known."""
+    """A random forest on leg days whose outcome is known."""
     label = known.withColumn("label", F.col("will_drop").cast("double"))
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
-                            LogisticRegression(regParam=0.001)]).fit(label)
+                            RandomForestClassifier(numTrees=50, maxDepth=5, seed=1)]).fit(label)
 
 
 def drop_chances(model: PipelineModel, days: DataFrame) -> DataFrame:
