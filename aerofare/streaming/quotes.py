@@ -191,13 +191,10 @@ def quote_enrichment(quotes: DataFrame, airlines: DataFrame) -> DataFrame:
 LAST_FARE_SCHEMA = "leg_id string, received_at timestamp, quote_id bigint, fare double"
 
 
-def with_last_fares(quotes: DataFrame, last: DataFrame) -> DataFrame:
-    """Priced quotes, marked ``new``, and the last fares known of the same legs."""
-    priced = quotes.where(F.col("total_fare").isNotNull()).select(
-        "leg_id", "received_at", "quote_id", F.col("total_fare").cast("double").alias("fare"), F.lit(True).alias("new"))
-    legs = priced.select(F.col("leg_id").alias("leg")).distinct()
-    known = last.join(legs, F.col("leg_id").eqNullSafe(F.col("leg")), "left_semi")
-    return priced.unionByName(known.withColumn("new", F.lit(False)))
+def priced_quotes(quotes: DataFrame) -> DataFrame:
+    """Quotes with a fare, in the columns of the last fares."""
+    return quotes.where(F.col("total_fare").isNotNull()).select(
+        "leg_id", "received_at", "quote_id", F.col("total_fare").cast("double").alias("fare"))
 
 
 def fare_drops(fares: DataFrame, ratio: float = 0.8) -> DataFrame:
@@ -220,7 +217,10 @@ def fare_drops_writer(path: str, last_fares: KeyedLog, ratio: float = 0.8):
     was quiet for months still has a fare to compare with.
     """
     def write(quotes: DataFrame, batch_id: int) -> None:
-        fares = with_last_fares(quotes, last_fares.before(batch_id))
+        priced = priced_quotes(quotes)
+        # Legs without a new quote are left out before their last fares are looked up.
+        known = last_fares.before(batch_id, priced.select("leg_id").distinct())
+        fares = priced.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
         publish_batch(fare_drops(fares, ratio), path, f"batch={batch_id:012d}")
         newest = F.max(F.struct("received_at", "quote_id", "fare")).alias("newest")
         last_fares.write(fares.groupBy("leg_id").agg(newest).select("leg_id", "newest.*"), batch_id)
