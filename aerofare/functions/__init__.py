@@ -5,7 +5,7 @@ whole-stage code generation on the executors.
 """
 
 from aerofare.functions.decode import decode_field, strip_cr, NULL_MARKER
-from aerofare.functions.dates import parse_date, epoch_to_utc_text, lead_days
+from aerofare.functions.dates import parse_date, epoch_to_utc_text
 from aerofare.functions.segments import (
     SEGMENT_SEP,
     pieces,
@@ -20,7 +20,6 @@ __all__ = [
     "NULL_MARKER",
     "parse_date",
     "epoch_to_utc_text",
-    "lead_days",
     "SEGMENT_SEP",
     "pieces",
     "first_piece",

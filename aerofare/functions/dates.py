@@ -32,8 +32,3 @@ def epoch_to_utc_text(seconds: Column) -> Column:
         (rest % 60).cast("int"),
     )
     return F.when(day.isNotNull(), F.concat_ws(" ", day.cast("string"), clock))
-
-
-def lead_days(search_text: Column, flight_text: Column) -> Column:
-    """Days from the search date to the flight date, both parsed as in silver."""
-    return F.datediff(parse_date(flight_text), parse_date(search_text))
