@@ -16,6 +16,11 @@ def parse_date(text: Column) -> Column:
     return F.when(prefix != "", F.try_to_date(prefix, "yyyy-M-d"))
 
 
+def utc_day(time) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
 def epoch_to_utc_text(seconds: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of an epoch second in UTC; NULL for NULL.
 
