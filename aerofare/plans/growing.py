@@ -6,13 +6,18 @@ in folders of its own number, and the last of these is the list of its files:
     <root>/bronze/run=7, <root>/silver/run=7    rows of the new files
     <root>/state/<name>/run=7                   totals of all files so far
     <root>/gold/<name>/run=7                    the summaries, made from the totals
-    <root>/taken/run=7                          the new files; the run counts from here on
+    <root>/taken/run=7                          the new files and their contents; the run counts from here on
 
 Readers see only runs whose list is there. An interrupted run leaves none, so the
 next one takes the same number and replaces what was left; no row is lost or
 doubled. The totals are small and can be merged, so a run reads only its own
 files and the totals of the run before, however long the history is. One run at a
 time may write below a root.
+
+Layers may also follow corrections. A file that is delivered again with another
+content is then taken in anew, and readers leave out the rows that earlier runs
+took from it. Its old part can't be taken out of the totals, so such a run counts
+all silver rows again.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -83,11 +88,20 @@ def gold_from_totals(totals: dict, k: int = 100) -> dict:
     }
 
 
+def file_contents(lines: DataFrame) -> DataFrame:
+    """A checksum of each file's numbered lines, in any order: source_file and content."""
+    def total(*line):
+        return F.sum(F.xxhash64(*line).cast("decimal(20,0)")).cast("string")
+
+    return lines.groupBy("source_file").agg(F.concat_ws(
+        " ", F.count(F.lit(1)).cast("string"), total("line_number", "line"), total("line", "line_number")).alias("content"))
+
+
 class GrowingLayers:
-    """The layers below ``root``, which ``refresh`` extends."""
+    """The layers below ``root``, which ``refresh`` extends; with ``corrections`` it also replaces changed files."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, str(root).rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, corrections: bool = False):
+        self.spark, self.root, self.corrections = spark, str(root).rstrip("/"), corrections
 
     def _path(self, part: str, run: int) -> str:
         return f"{self.root}/{part}/run={run:06d}"
@@ -98,11 +112,30 @@ class GrowingLayers:
         names = [s.getPath().getName() for s in fs.listStatus(taken)] if fs.exists(taken) else []
         return max((int(n.removeprefix("run=")) for n in names if n.startswith("run=")), default=0)
 
+    def _load(self, part: str, run: int, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+        """What the runs up to ``run`` wrote of a part, with the run of each row."""
+        reader = self.spark.read.format(fmt).option("basePath", f"{self.root}/{part}")
+        reader = reader.schema(schema) if schema else reader
+        return reader.load([self._path(part, k) for k in range(1, run + 1)])
+
+    def _taken(self, run: int) -> DataFrame:
+        """The files taken in up to a run: source_file, content, run and whether a later run up to it replaced them."""
+        schema = "source_file string, content string, run int"
+        if run == 0:
+            return self.spark.createDataFrame([], f"{schema}, replaced boolean")
+        later = F.lead("run").over(Window.partitionBy("source_file").orderBy("run"))
+        return self._load("taken", run, schema=schema).withColumn("replaced", later.isNotNull())
+
     def taken(self) -> DataFrame:
-        """The files taken in so far: source_file."""
-        paths = [self._path("taken", run) for run in range(1, self.last_run() + 1)]
-        return self.spark.read.schema("source_file string").parquet(*paths) if paths else (
-            self.spark.createDataFrame([], "source_file string"))
+        """The files taken in so far, each as last taken in: source_file and content."""
+        return self._taken(self.last_run()).where("NOT replaced").select("source_file", "content")
+
+    def _rows(self, name: str, run: int) -> DataFrame:
+        """Bronze or silver rows as of a run, with their source_file."""
+        rows = self._load(name.removesuffix("_itineraries"), run, _FORMATS[name])
+        if self.corrections:
+            rows = rows.join(self._taken(run).where("replaced").select("source_file", "run"), ["source_file", "run"], "left_anti")
+        return rows.drop("run")
 
     def read(self, name: str, run: int | None = None) -> DataFrame:
         """A layer table as it stood after a run, by default the last finished one."""
@@ -110,30 +143,44 @@ class GrowingLayers:
         if not 1 <= run <= self.last_run():
             raise LookupError(f"no finished run {run} in {self.root}")
         if name in _FORMATS:
-            folder = name.removesuffix("_itineraries")
-            return self.spark.read.format(_FORMATS[name]).load([self._path(folder, k) for k in range(1, run + 1)])
+            return self._rows(name, run).drop("source_file")
         return self.spark.read.parquet(self._path(f"gold/{name}", run))
 
+    def _totals(self, run: int, files: DataFrame) -> dict:
+        """The totals of all files after a run that takes in ``files``."""
+        new = self.spark.read.orc(self._path("silver", run))
+        if run == 1:
+            return fare_totals(new)
+        if self.corrections and not files.join(self.taken(), "source_file", "left_semi").isEmpty():
+            kept = self._rows(SILVER, run - 1).join(files, "source_file", "left_anti")
+            return fare_totals(kept.unionByName(new))
+        return {name: add_totals(name, self.spark.read.parquet(self._path(f"state/{name}", run - 1)), own)
+                for name, own in fare_totals(new).items()}
+
     def refresh(self, lines: DataFrame) -> int:
         """Carry the files in ``lines`` that are new through all layers; the number of the last finished run.
 
         ``lines`` has source_file, line_number and line. A file counts as new by
-        its name. Without a new file nothing is written.
+        its name or, with ``corrections``, if its content isn't the one last taken
+        in. Without a new file nothing is written.
         """
         run = self.last_run() + 1
         # The list is stored first: files delivered while the run goes on wait for the next one.
         listed = self._path("pending", run)
-        replace(lines.select("source_file").distinct().join(self.taken(), "source_file", "left_anti"), listed)
-        files = self.spark.read.schema("source_file string").parquet(listed)
+        if self.corrections:
+            new = file_contents(lines).join(self.taken(), ["source_file", "content"], "left_anti")
+        else:
+            new = (lines.select("source_file").distinct().join(self.taken(), "source_file", "left_anti")
+                   .withColumn("content", F.lit(None).cast("string")))
+        replace(new, listed)
+        files = self.spark.read.schema("source_file string, content string").parquet(listed)
         if files.isEmpty():
             return run - 1
-        new = lines.join(files, "source_file", "left_semi")
-        replace(decode_export_lines(new), self._path("bronze", run))
-        replace(to_silver(self.spark.read.parquet(self._path("bronze", run))), self._path("silver", run), "orc")
+        source = ["source_file"]
+        replace(decode_export_lines(lines.join(files, source, "left_semi"), source), self._path("bronze", run))
+        replace(to_silver(self.spark.read.parquet(self._path("bronze", run)), source), self._path("silver", run), "orc")
         totals = {}
-        for name, own in fare_totals(self.spark.read.orc(self._path("silver", run))).items():
-            if run > 1:
-                own = add_totals(name, self.spark.read.parquet(self._path(f"state/{name}", run - 1)), own)
+        for name, own in self._totals(run, files).items():
             replace(own, self._path(f"state/{name}", run))
             totals[name] = self.spark.read.parquet(self._path(f"state/{name}", run))
         for name, summary in gold_from_totals(totals).items():
