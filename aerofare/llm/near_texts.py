@@ -38,7 +38,7 @@ from aerofare.sources.tables import read_table
 
 WORDS = 5
 
-# Shingles of one group of candidates compared by one task; larger groups are split and paired up.
+# Shingles of one group of candidates compared by one task; larger groups are split into chunks.
 GROUP_SHINGLES = 2_000_000
 
 # Bytes hashed at a time, so that memory doesn't grow with a text's length.
@@ -250,6 +250,66 @@ def _link_groups(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
 
+def _links(tasks: DataFrame) -> DataFrame:
+    return tasks.groupBy("task").applyInArrow(_link_groups, "a long, b long")
+
+
+def linked_groups(grouped: DataFrame, leads: DataFrame, stage: Stage) -> DataFrame:
+    """(node, component) of the sets that links connect within each group of candidates.
+
+    A group that fits one task is settled there. Each chunk of a larger one first
+    meets the group's first chunk only, which joins a large family of near copies
+    at a cost in proportion to its size. ``compare_families`` then finds the links
+    that are left.
+    """
+    sizes = stage.keep(grouped.groupBy("component").agg(F.sum(F.octet_length("shingles") / 8).cast("long").alias("n")),
+                       "sizes")
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    spread = max(4 * int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // GROUP_SHINGLES)
+    chunks = F.ceil(F.col("n") / GROUP_SHINGLES).cast("int")
+    tasks = (grouped.join(sizes.select("component", chunks.alias("chunks")), "component")
+             .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int"))
+             .withColumn("meets", F.explode(F.when(F.col("chunk") == 0, F.sequence(F.lit(0), F.col("chunks") - 1))
+                                            .otherwise(F.array("chunk"))))
+             .withColumn("task", F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("component"), F.lit(spread)))
+                         .otherwise(F.xxhash64("component", "meets"))))
+    families = components(_links(tasks), stage, "families")
+    large = sizes.where(F.col("n") > GROUP_SHINGLES).select("component")
+    if large.isEmpty():
+        return families
+    more = compare_families(grouped.join(large, "component", "left_semi"), families, leads, stage)
+    return components(more.unionByName(families.select(F.col("node").alias("a"), F.col("component").alias("b"))),
+                      stage, "linked")
+
+
+def compare_families(grouped: DataFrame, families: DataFrame, leads: DataFrame, stage: Stage) -> DataFrame:
+    """Links between sets of one group of candidates that ``families`` (node, component) doesn't connect yet.
+
+    Two such sets share a leading shingle, so only sets with one that occurs in
+    several families are compared. A large family has chunks of its own, which
+    never meet each other; all others share chunks, which meet every chunk.
+    """
+    named = (grouped.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id", "left")
+             .withColumn("family", F.coalesce("family", "doc_id")))
+    held = leads.join(named.select("doc_id", "component", "family"), "doc_id")
+    mixed = held.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+    apart = stage.keep(named.join(held.join(mixed, "shingle", "left_semi"), "doc_id", "left_semi"), "apart")
+
+    sizes = (apart.groupBy("component", "family").agg(F.sum(F.octet_length("shingles") / 8).alias("n"))
+             .withColumn("alone", F.col("n") > GROUP_SHINGLES)
+             .withColumn("owner", F.when(F.col("alone"), F.col("family")).otherwise(0)))
+    bundles = (sizes.groupBy("component", "alone", "owner")
+               .agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("chunks")))
+    others = bundles.select("component", *(F.col(c).alias(f"other_{c}") for c in ("alone", "owner", "chunks")))
+    mine, theirs = F.xxhash64("alone", "owner", "chunk"), F.xxhash64("other_alone", "other_owner", "other_chunk")
+    tasks = (apart.join(sizes.drop("n"), ["component", "family"]).join(bundles, ["component", "alone", "owner"])
+             .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int"))
+             .join(others, "component").where("not (alone and other_alone and owner = other_owner)")
+             .withColumn("other_chunk", F.explode(F.sequence(F.lit(0), F.col("other_chunks") - 1)))
+             .withColumn("task", F.xxhash64("component", F.least(mine, theirs), F.greatest(mine, theirs))))
+    return _links(tasks)
+
+
 def near_texts(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, n_shingles and component_id for every row.
 
@@ -274,26 +334,16 @@ def near_texts(docs: DataFrame) -> DataFrame:
     leads = stage.keep(single.mapInArrow(_first_shingles, "shingle long, doc_id long"), "leads")
     heads = leads.groupBy("shingle").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     candidates = components(leads.join(heads, "shingle").select(F.col("doc_id").alias("a"), "b"), stage, "candidates")
-    stage.drop("leads")
 
     members = candidates.select(F.col("node").alias("doc_id"), "component").unionByName(
         candidates.select(F.col("component").alias("doc_id"), "component").distinct())
     grouped = stage.keep(single.join(members, "doc_id"), "grouped")
-    chunks = (grouped.groupBy("component").agg(F.sum(F.octet_length("shingles") / 8).alias("n"))
-              .select("component", F.ceil(F.col("n") / GROUP_SHINGLES).cast("int").alias("chunks")))
-    spread = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = (grouped.join(chunks, "component")
-             .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-             .withColumn("task", F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("component"), F.lit(spread)))
-                         .otherwise(F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other")))))
-    links = tasks.groupBy("task").applyInArrow(_link_groups, "a long, b long")
-    groups = components(links, stage, "linked").select(F.col("node").alias("first"), "component")
+    groups = linked_groups(grouped, leads, stage).select(F.col("node").alias("first"), "component")
     found = (sets.join(first, "name", "left").withColumn("first", F.coalesce("first", "doc_id"))
              .join(groups, "first", "left")
              .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
     found = stage.keep(found, "groups")
-    stage.drop("sets", "equal", "single", "grouped")
+    stage.drop("sets", "equal", "single", "leads", "grouped")
     return found
 
 

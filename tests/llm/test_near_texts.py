@@ -69,3 +69,20 @@ def test_odd_tables(spark):
     assert sorted(one_of_each(docs).collect(), key=str) == sorted(
         [(1, "a b c d e f", 1), (None, "a b c d e f", 3)], key=str)
     assert near_texts(docs.limit(0)).count() == 0
+
+
+def test_work_grows_with_a_family(spark, monkeypatch):
+    """Sets of a large family meet few others, however many chunks they fill, also when made-up strays share shingles."""
+    monkeypatch.setattr(module, "GROUP_SHINGLES", 1500)
+    met = []
+    links = module._links
+    monkeypatch.setattr(module, "_links", lambda tasks: (met.append(tasks.count()), links(tasks))[1])
+    base = [f"w{k}" for k in range(60)]
+    for size in (150, 300):
+        given = [(k, " ".join([*base, f"end{k}"])) for k in range(size)]
+        given += [(size + k, " ".join([*base[k:k + 44], *(f"other{k}" for _ in range(5))])) for k in (0, 5, 10, 15)]
+        met.clear()
+        found = {r.doc_id: (r.n_shingles, r.component_id)
+                 for r in near_texts(spark.createDataFrame(given, "doc_id long, text string")).collect()}
+        assert found == expected(given)
+        assert len(met) == 2 and met[1] and sum(met) < 4 * size
