@@ -11,13 +11,16 @@ The range join deals vectors into cells over the first dimensions of a block.
 A pair is judged in one cell of its first fitting block only, so links can be
 counted without listing pairs. Rotated coordinates are rounded to integers,
 which makes block distances exact and every task agree on that first block.
+
+Equal vectors of a label are joined as one that carries their number, so that
+many copies of a vector cost no more than one.
 """
 
 import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aerofare.llm.components import components
 from aerofare.llm.stage import Stage
@@ -48,23 +51,35 @@ def budgets(size: int, cosine: float) -> np.ndarray:
     return reach**2 * widths / size
 
 
+def usable(embedding: Column) -> Column:
+    """Whether a vector has a direction: finite components only, and not all of them zero."""
+    finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return finite & F.exists(embedding, lambda x: x != 0)
+
+
+def distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """Each usable vector of a label once: its smallest vec_id and in how many rows it stands."""
+    return (vectors.groupBy("label", "digest")
+            .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"))
+            .withColumn("node", F.monotonically_increasing_id()))
+
+
 def deal_cells(vectors: DataFrame, cosine: float) -> DataFrame:
-    """A row for every cell that a usable vector of ``vectors`` (vec_id, embedding, label) reaches."""
-    schema = "vec_id long, label string, size int, block int, cell binary, vector binary, turned binary"
+    """A row for every cell that a vector of ``vectors`` (node, first, copies, embedding, label) reaches."""
+    schema = ("node long, first long, copies long, label string, size int, block int, cell binary, vector binary, "
+              "turned binary")
 
     def deal(batches):
         for batch in batches:
             by_size: dict[int, list] = {}
-            for key, vector, label in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "embedding", "label"))):
-                if key is not None and label is not None and vector and None not in vector:
-                    by_size.setdefault(len(vector), []).append((key, vector, label))
+            for *names, vector in zip(*(batch.column(c).to_pylist() for c in (
+                    "node", "first", "copies", "label", "embedding"))):
+                by_size.setdefault(len(vector), []).append((names, vector))
             for size, rows in by_size.items():
-                given = np.array([r[1] for r in rows], np.float64)
-                with np.errstate(all="ignore"):
-                    unit = given / np.abs(given).max(1, keepdims=True)
-                    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                usable = np.isfinite(given).all(1) & np.isfinite(unit).all(1)
-                turned = np.rint(np.where(usable[:, None], unit, 0) @ rotation(size) * _SCALE)
+                unit = np.array([r[1] for r in rows], np.float64)
+                unit /= np.abs(unit).max(1, keepdims=True)
+                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+                turned = np.rint(unit @ rotation(size) * _SCALE)
                 out = []
                 for block, share in enumerate(budgets(size, cosine)):
                     part = turned[:, block * BLOCK:(block + 1) * BLOCK][:, :CELL_DIMENSIONS]
@@ -72,18 +87,18 @@ def deal_cells(vectors: DataFrame, cosine: float) -> DataFrame:
                     low = np.floor(part / (CELL_RADII * radius)).astype(np.int32)
                     high = np.floor((part + radius) / (CELL_RADII * radius)).astype(np.int32)
                     for corner in np.ndindex(*[2] * part.shape[1]):
-                        take = usable & ((high > low) | (np.array(corner) == 0)).all(1)
+                        take = ((high > low) | (np.array(corner) == 0)).all(1)
                         cells = np.where(corner, high, low)
-                        out += [(rows[i][0], str(rows[i][2]), size, block, cells[i].tobytes(),
+                        out += [(*rows[i][0], size, block, cells[i].tobytes(),
                                  unit[i].tobytes(), turned[i].astype(np.int32).tobytes()) for i in np.flatnonzero(take)]
                 for at in range(0, len(out), 5000):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out[at:at + 5000]), (
-                            pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                        names=["vec_id", "label", "size", "block", "cell", "vector", "turned"])
+                            pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.binary(),
+                            pa.binary(), pa.binary()))],
+                        names=["node", "first", "copies", "label", "size", "block", "cell", "vector", "turned"])
 
-    return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding",
-                          F.col("label").cast("string").alias("label")).mapInArrow(deal, schema)
+    return vectors.select("node", "first", "copies", "label", "embedding").mapInArrow(deal, schema)
 
 
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,10 +116,12 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
         labels = lower[labels]
 
 
-def link_cell(ids: np.ndarray, vectors: np.ndarray, turned: np.ndarray, side: np.ndarray, block: int,
+def link_cell(copies: np.ndarray, vectors: np.ndarray, turned: np.ndarray, side: np.ndarray, block: int,
               cell: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """(links, label) of each vector in a cell, over the pairs that belong to this cell and block.
 
+    A link counts once for each of the other vector's ``copies``.
+
     ``side`` is all 0 to pair everything, or 0 and 1 for the two chunks of a
     split cell, of which only pairs across count.
     """
@@ -113,7 +130,7 @@ def link_cell(ids: np.ndarray, vectors: np.ndarray, turned: np.ndarray, side: np
     width = CELL_RADII * np.sqrt(shares[block])
     home = np.floor(turned[:, block * BLOCK:(block + 1) * BLOCK][:, :CELL_DIMENSIONS] / width).astype(np.int32)
     squares = [np.square(turned[:, k * BLOCK:(k + 1) * BLOCK]).sum(1) for k in range(block + 1)]
-    links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    links, labels = np.zeros(len(copies), np.int64), np.arange(len(copies))
     across = bool(side.any())
     left = np.flatnonzero(side == 0)
     right = np.flatnonzero(side == 1) if across else left
@@ -136,7 +153,8 @@ def link_cell(ids: np.ndarray, vectors: np.ndarray, turned: np.ndarray, side: np
             near &= vectors[rows] @ vectors[right].T >= cosine
             a, b = np.nonzero(near)
             a, b = rows[a], right[b]
-            links += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
             labels = merge_labels(labels, a, b)
     return links, labels
 
@@ -151,31 +169,40 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """
     stage = Stage(vectors.sparkSession, "near-vectors")
     place = ["label", "size", "block", "cell"]
-    dealt = stage.keep(deal_cells(vectors, cosine), "cells")
+    named = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding",
+                            F.col("label").cast("string").alias("label"),
+                            F.sha2(F.col("embedding").cast("string"), 256).alias("digest"))
+             .where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable(F.col("embedding"))))
+    single = stage.keep(distinct_vectors(named), "single")
+    dealt = stage.keep(deal_cells(single, cosine), "cells")
     full = (dealt.groupBy(place).agg(F.count("*").alias("n")).where(F.col("n") > CHUNK)
             .withColumn("chunks", F.ceil(F.col("n") / CHUNK).cast("int")).drop("n"))
     chunks = F.coalesce("chunks", F.lit(1))
     split = (dealt.join(full, place, "left")
-             .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), chunks).cast("int"))
+             .withColumn("chunk", F.pmod(F.xxhash64("node"), chunks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
              .select("*", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")))
 
     def judge(key, table):
         size, block, cell = key[1].as_py(), key[2].as_py(), np.frombuffer(key[3].as_py(), np.int32)
-        ids = table.column("vec_id").to_numpy()
+        nodes, firsts, copies = (table.column(c).to_numpy() for c in ("node", "first", "copies"))
         given = np.frombuffer(b"".join(table.column("vector").to_pylist()), np.float64).reshape(-1, size)
         turned = np.frombuffer(b"".join(table.column("turned").to_pylist()), np.int32).reshape(-1, size)
         side = (table.column("chunk").to_numpy() != key[4].as_py()).astype(np.int8)
-        links, labels = link_cell(ids, given, turned.astype(np.float64), side, block, cell, cosine)
+        links, labels = link_cell(copies, given, turned.astype(np.float64), side, block, cell, cosine)
         found = np.flatnonzero(links)
-        return pa.table({"vec_id": ids[found], "n": links[found], "first": ids[labels[found]]})
+        return pa.table({"node": nodes[found], "n": links[found], "a": firsts[found], "b": firsts[labels[found]]})
 
-    links = stage.keep(split.groupBy(*place, "low", "high").applyInArrow(judge, "vec_id long, n long, first long"),
+    links = stage.keep(split.groupBy(*place, "low", "high").applyInArrow(judge, "node long, n long, a long, b long"),
                        "links")
     stage.drop("cells")
-    groups = components(links.select(F.col("vec_id").alias("a"), F.col("first").alias("b")), stage, "groups")
-    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left")
+    counts = single.select("node", "label", "digest", "first", "copies").join(
+        links.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
+    members = stage.keep(named.select("vec_id", "label", "digest").join(counts, ["label", "digest"])
+                         .select("vec_id", "first", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n")), "members")
+    edges = links.select("a", "b").unionByName(members.select(F.col("vec_id").alias("a"), F.col("first").alias("b")))
+    groups = components(edges, stage, "groups")
+    return (vectors.select("vec_id").join(members.groupBy("vec_id").agg(F.sum("n").alias("n_links")), "vec_id", "left")
             .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id")))

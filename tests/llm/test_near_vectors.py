@@ -48,3 +48,15 @@ def test_links_match_brute_force(spark, monkeypatch, chunk):
     assert sum(n for n, _ in want.values()) > 200
     assert found == want
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_copies_cost_no_pairs(spark, monkeypatch):
+    """Equal vectors are compared once and still counted, under repeated ids too."""
+    seen = []
+    deal = module.deal_cells
+    monkeypatch.setattr(module, "deal_cells", lambda single, cosine: (seen.append(single.count()), deal(single, cosine))[1])
+    given = [(k, [1.0, 0.0], "a") for k in range(3000)] + [(5000, [1.0, 0.01], "a"), (5001, [1.0, 0.0], "b"), (7, [0.0, 1.0], "a")]
+    table = spark.createDataFrame(given, "vec_id long, embedding array<float>, label string")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert seen == [4]
+    assert found == {**{k: (3000, 0) for k in range(3000)}, 5000: (3000, 0), 5001: (0, 5001)}
