@@ -17,6 +17,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 # Words in each of a worker's two generations of memory, about 250 bytes a word.
 MEMORY_WORDS = 500_000
 
+# Letters, then ASCII marks and digits. Both kinds of tokenizer split such a word after its letters,
+# which they spell one by one.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~]*)")
+_LETTERS = "".join(filter(_PLAIN.fullmatch, map(chr, range(256))))
+
 _AFTER_SPACE = re.compile(r"\s[ \n]")
 _WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 
@@ -28,16 +33,43 @@ class _Ids(dict):
     move on from there, the others go with the next change.
     """
 
-    def __init__(self, tokenizer: Tokenizer, spaced: bool):
+    def __init__(self, tokenizer: Tokenizer, first: "_Ids | None" = None):
+        """Words here follow a space if ``first``, the memory of those that don't, is given."""
         super().__init__()
-        self.tokenizer, self.spaced, self.old = tokenizer, spaced, {}
+        self.tokenizer, self.model, self.old = tokenizer, tokenizer.model, {}
+        self.spaced = first is not None
+        self.first = first if self.spaced else self
+        self.spelling = {ord(letter): self.spelled(letter) for letter in _LETTERS}
+        self.space = self.spelled(" a")[:-1] if self.spaced else ""
+
+    def spelled(self, text: str) -> str:
+        """One word as the tokenizer's model reads it."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+
+    def encode(self, word: str) -> bytes:
+        """The ids of a word not in memory.
+
+        Most new words are plain. Their letters go straight to the model, which
+        takes about half the time of the tokenizer's way through its
+        normaliser and patterns.
+        """
+        plain = _PLAIN.fullmatch(word)
+        if plain:
+            letters, marks = plain.groups()
+            if marks:
+                return self[letters] + self.first[marks]
+            ids = [token.id for token in self.model.tokenize(self.space + letters.translate(self.spelling))]
+        else:
+            text = " " + word if self.spaced and not word.startswith("\n") else word
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         found = self.old.get(word)
         if found is None:
-            text = " " + word if self.spaced and not word.startswith("\n") else word
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            found = struct.pack(f"<{len(ids)}I", *ids)
+            found = self.encode(word)
         if len(word) <= 64:
             if len(self) >= MEMORY_WORDS:
                 self.old = dict(self)
@@ -58,8 +90,8 @@ class WordEncoder:
         tokenizer.encode_special_tokens = True
         self.keeps_space = isinstance(tokenizer.pre_tokenizer, ByteLevel)
         self.vocabulary = tokenizer.get_vocab_size()
-        self.first = _Ids(tokenizer, spaced=False)
-        self.inner = _Ids(tokenizer, spaced=True) if self.keeps_space else self.first
+        self.first = _Ids(tokenizer)
+        self.inner = _Ids(tokenizer, self.first) if self.keeps_space else self.first
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as packed unsigned 32-bit integers; none for a null or empty text."""

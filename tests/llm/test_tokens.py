@@ -31,6 +31,35 @@ def test_word_encoder_equals_the_library(name):
     assert words.encode(None) == b""
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_letters_before_any_mark_equal_the_library(name):
+    words, library = WordEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    library.encode_special_tokens = True
+    letters = [chr(k) for k in range(65, 384) if chr(k).isalpha()]
+    for mark in [chr(k) for k in range(128)] + ["'s", "'S", ".a", "-1", "\u0301", "\u0338", "²", "º", "İ", "Σ"]:
+        text = " ".join(f"{a}{b}{mark}" for a, b in zip(letters, letters[7:] + letters[:7]))
+        packed = words.encode(text)
+        assert list(struct.unpack(f"<{len(packed) // 4}I", packed)) == library.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_go_straight_to_the_model(name):
+    """The way through normaliser and patterns takes about half the time of a new word."""
+    words, asked = WordEncoder(tokenizer_file(name)), []
+
+    class Recorder:
+        def encode(self, text, **options):
+            asked.append(text.strip())
+            return library.encode(text, **options)
+
+    library = words.first.tokenizer
+    words.first.tokenizer = words.inner.tokenizer = Recorder()
+    text = "New words, naïve ÉTÉ Straße; then don't 梦 end."
+    packed = words.encode(text)
+    assert list(struct.unpack(f"<{len(packed) // 4}I", packed)) == library.encode(text, add_special_tokens=False).ids
+    assert sorted(asked) == sorted([",", ";", ".", "don't", "梦"])
+
+
 def test_piece_transducer_equals_the_library():
     path = tokenizer_file("piece_bpe_32k.model")
     machine, library = PieceTransducer(path), SentencePieceProcessor(model_file=path)
